@@ -27,8 +27,10 @@ from release_audit.operators.scorecards import (failures_by_group, personal_valu
 from release_audit.operators.sketches import approx_distinct_keys as approx_distinct_op
 from release_audit.operators.sketches import approx_quantiles, frequent_values
 from release_audit.functions.keys import snapshot_key
+from release_audit.plans.audit import run_audit
 from release_audit.plans.drift import format_findings
 from release_audit.plans.release import Deliveries, ReleaseSet
+from release_audit.session import new_run_dir
 from release_audit.sources.lines import header_lines, manifest, with_files
 
 DATASETS = ("loans", "retail")
@@ -399,3 +401,60 @@ def record_lineage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.select(release_of(F.col("node")).alias("release"), node_row(F.col("node")).alias("row_id"),
                            release_of(F.col("component")).alias("cluster_release"),
                            node_row(F.col("component")).alias("cluster_row_id"), "cluster_size")
+
+
+# ---- whole runs -------------------------------------------------------------
+
+GATE_LIMITS = {"max_quarantine_rate": 0.01, "max_flagged_rate": 0.05}
+
+LOANS_COMPARISON = ("previous_rows", "current_rows", "quarantined", "flagged", "clean", "matched",
+                    "only_previous", "only_current", "ambiguous_previous", "ambiguous_current",
+                    "changed_records", "reopened", "probable_revisions")
+RETAIL_COMPARISON = LOANS_COMPARISON[:-2]
+
+
+def _audit(spark: SparkSession, data_dir: str, dataset: str, compare: bool):
+    d = deliveries(spark, data_dir)
+    kind = "comparison" if compare else "audit"
+    return run_audit(d, dataset, new_run_dir(spark, f"{dataset}-{kind}"), compare=compare, **GATE_LIMITS)
+
+
+def loans_release_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audits the current loans release end to end; one routed row per record."""
+    return _audit(spark, data_dir, "loans", False).rows
+
+
+def retail_release_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audits the current retail release end to end with the same engine; one routed row per record."""
+    return _audit(spark, data_dir, "retail", False).rows
+
+
+def _summary_frame(spark: SparkSession, summary: dict, columns) -> DataFrame:
+    schema = ", ".join(f"{c} bigint" for c in columns)
+    return spark.createDataFrame([tuple(int(summary[c]) for c in columns)], schema)
+
+
+def loans_release_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full two-release loans run; one summary row."""
+    return _summary_frame(spark, _audit(spark, data_dir, "loans", True).summary, LOANS_COMPARISON)
+
+
+def retail_release_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full two-release retail run; one summary row."""
+    return _summary_frame(spark, _audit(spark, data_dir, "retail", True).summary, RETAIL_COMPARISON)
+
+
+def audit_metrics_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the two-release audit of every dataset and returns each written JSON document."""
+    out = []
+    for ds in DATASETS:
+        outcome = _audit(spark, data_dir, ds, True)
+        out.append(spark.read.text(outcome.metrics_path)
+                   .select(F.lit(ds).alias("dataset"), F.col("value").alias("document")))
+    return union_all(out)
+
+
+def out_of_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that landed after a later release of their dataset had started arriving."""
+    from release_audit.streaming.arrivals import out_of_order_files as find
+    return find(deliveries(spark, data_dir).files)

@@ -73,8 +73,9 @@ class Deliveries:
             raise ValueError(f"no release of {dataset!r} in the manifest")
         return (labels[-2] if len(labels) > 1 else None), labels[-1]
 
-    def release_set(self, dataset: str, releases: Sequence[str] | None = None) -> "ReleaseSet":
-        return ReleaseSet(self, dataset, None if releases is None else list(releases))
+    def release_set(self, dataset: str, releases: Sequence[str] | None = None,
+                    work_dir: str | None = None) -> "ReleaseSet":
+        return ReleaseSet(self, dataset, None if releases is None else list(releases), work_dir)
 
 
 @dataclass
@@ -82,6 +83,7 @@ class ReleaseSet:
     deliveries: Deliveries
     dataset: str
     releases: list[str] | None = None
+    work_dir: str | None = None
 
     @property
     def contract(self) -> Contract:
@@ -114,7 +116,7 @@ class ReleaseSet:
 
     @cached_property
     def run_dir(self) -> str:
-        return new_run_dir(self.deliveries.spark, f"{self.dataset}")
+        return self.work_dir or new_run_dir(self.deliveries.spark, f"{self.dataset}")
 
     @cached_property
     def flagged(self) -> DataFrame:

@@ -28,3 +28,22 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     keeps the optimizer from recomputing (or re-inlining) the work behind it."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+# Settings this engine is tuned for. Typing a wide contract builds large generated
+# methods; past 8000 bytes of bytecode the JVM stops compiling a method, so a
+# stage that large is better run operator by operator.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_recommended_conf(spark: SparkSession) -> SparkSession:
+    """Sets the runtime SQL settings of :data:`RECOMMENDED_CONF` on a session."""
+    for key, value in RECOMMENDED_CONF.items():
+        spark.conf.set(key, value)
+    return spark
