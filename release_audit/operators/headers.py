@@ -86,3 +86,17 @@ def release_profile(files: DataFrame, typed: DataFrame, as_of_column: str) -> Da
             .select("dataset", "release", "files", "file_count",
                     F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
                     F.col("as_of").cast("date").alias("as_of")))
+
+
+# Files per header style, as one DuckDB statement over the manifest and line tables.
+HEADER_STYLES_SQL = """
+WITH heads AS (
+  SELECT f.dataset, f.release, l.text FROM release_files f
+  JOIN (SELECT file_id, text FROM loan_lines WHERE line_no = 1
+        UNION ALL SELECT file_id, text FROM retail_lines WHERE line_no = 1) l USING (file_id)),
+styled AS (
+  SELECT dataset, release, starts_with(text, '"') AS quoted,
+         regexp_extract(text, '^"?([^",]*)', 1) AS first_name FROM heads)
+SELECT dataset, release, quoted, first_name <> lower(first_name) AS camel_case, COUNT(*)::BIGINT AS files
+FROM styled GROUP BY dataset, release, quoted, camel_case
+"""

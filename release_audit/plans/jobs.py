@@ -238,6 +238,26 @@ def pii_exposure_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- comparison -------------------------------------------------------------
 
+# Records per release pair, as one DuckDB statement over the manifest and line tables.
+ROW_COUNT_CHANGE_SQL = """
+WITH ranked AS (
+  SELECT dataset, release, DENSE_RANK() OVER (PARTITION BY dataset ORDER BY release DESC) AS age
+  FROM (SELECT DISTINCT dataset, release FROM release_files)),
+records AS (
+  SELECT f.dataset, f.release, COUNT(*) AS n FROM release_files f
+  JOIN (SELECT file_id FROM loan_lines WHERE line_no > 1
+        UNION ALL SELECT file_id FROM retail_lines WHERE line_no > 1) l USING (file_id)
+  GROUP BY f.dataset, f.release)
+SELECT r.dataset,
+       COALESCE(SUM(CASE WHEN r.age = 2 THEN c.n END), 0)::BIGINT AS previous,
+       COALESCE(SUM(CASE WHEN r.age = 1 THEN c.n END), 0)::BIGINT AS current,
+       (COALESCE(SUM(CASE WHEN r.age = 1 THEN c.n END), 0)
+        - COALESCE(SUM(CASE WHEN r.age = 2 THEN c.n END), 0))::BIGINT AS change
+FROM ranked r LEFT JOIN records c ON c.dataset = r.dataset AND c.release = r.release
+WHERE r.age <= 2 GROUP BY r.dataset
+"""
+
+
 def row_count_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per release come straight from line counts: every line after the header is a record."""
     d = deliveries(spark, data_dir)

@@ -55,3 +55,19 @@ def run_arrivals_stream(spark: SparkSession, landing_dir: str, state_dir: str, c
 def stream_result(spark: SparkSession, state_dir: str) -> DataFrame:
     rows = read_batches(spark, f"{state_dir}/out_of_order", OUT_OF_ORDER_SCHEMA + ", batch_id bigint")
     return first_per_key(rows, "file_id").drop("batch_id")
+
+
+# The same result as one DuckDB or Spark SQL statement over the manifest table.
+OUT_OF_ORDER_FILES_SQL = """
+WITH starts AS (
+  SELECT dataset, release AS later_release, MIN(received_at) AS started_at
+  FROM release_files GROUP BY dataset, release),
+later AS (
+  SELECT f.file_id, f.dataset, f.release, f.received_at, s.later_release, s.started_at,
+         ROW_NUMBER() OVER (PARTITION BY f.file_id ORDER BY s.later_release DESC) AS pick
+  FROM release_files f JOIN starts s
+    ON s.dataset = f.dataset AND s.later_release > f.release AND s.started_at < f.received_at)
+SELECT file_id, dataset, release, received_at, later_release,
+       CAST(date_diff('microsecond', started_at, received_at) AS DOUBLE) / 3600000000.0 AS hours_after
+FROM later WHERE pick = 1
+"""
