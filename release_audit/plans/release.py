@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from release_audit.contract import Contract, load_contracts
 from release_audit.functions.text import canonical_name
 from release_audit.operators.conform import repair_counts, typed_records
-from release_audit.operators.identity import keyed
+from release_audit.operators.identity import with_key_count, with_snapshot_key
 from release_audit.operators.rules import evaluate_rules, with_row_status
 from release_audit.session import new_run_dir, stage
 from release_audit.sources.lines import ReleaseLayout, raw_records, read_layout
@@ -105,14 +105,16 @@ class ReleaseSet:
 
     @cached_property
     def keyed(self) -> DataFrame:
-        """Typed rows plus ``snapshot_key`` and ``key_count`` (per release), staged as a table.
+        """Typed rows plus ``snapshot_key`` and ``key_count`` (per release).
 
-        Every check, route and comparison reads this one table, so the lines are
-        parsed once, and filters of later stages meet stored columns instead of
-        being pushed back into the parser.
+        The typed rows and their key are staged as a table once, so the lines are
+        parsed a single time: the share counts and every later check, route and
+        comparison read the stored columns, and filters of later stages meet the
+        table scan instead of being pushed back into the parser.
         """
-        rows = keyed(self.typed, self.contract.snapshot_key, by=("dataset", "release"))
-        return stage(rows, f"{self.run_dir}/keyed")
+        rows = with_snapshot_key(self.typed, self.contract.snapshot_key)
+        staged = stage(rows, f"{self.run_dir}/typed")
+        return with_key_count(staged, by=("dataset", "release"))
 
     @cached_property
     def run_dir(self) -> str:
@@ -128,7 +130,9 @@ class ReleaseSet:
 
     @cached_property
     def repairs(self) -> DataFrame:
-        return repair_counts(self.raw, self.contract)
+        """Repair and parse-failure counts: one aggregate over the raw text, computed once per set."""
+        counts = repair_counts(self.raw, self.contract)
+        return self.deliveries.spark.createDataFrame(counts.collect(), counts.schema)
 
     def missing_required(self) -> dict[str, list[str]]:
         """Per release, required contract columns whose header no file of the release has."""
