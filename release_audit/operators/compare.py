@@ -123,15 +123,17 @@ def change_log(pairs: DataFrame, fields: Sequence[str], status: str | None) -> D
             .filter(F.size("changed_fields") > 0))
 
 
+def any_changed(fields: Sequence[str]) -> Column:
+    """Row test: at least one of ``fields`` differs between the two sides."""
+    out = F.lit(False)
+    for f in fields:
+        out = out | differs(F.col(f"p_{f}"), F.col(f"c_{f}"))
+    return out
+
+
 def changed_records(pairs: DataFrame, fields: Sequence[str]) -> Column:
     """Aggregate: matched records where at least one of ``fields`` differs."""
-    if not fields:
-        return F.lit(0).cast("bigint")
-    any_change = None
-    for f in fields:
-        d = differs(F.col(f"p_{f}"), F.col(f"c_{f}"))
-        any_change = d if any_change is None else (any_change | d)
-    return F.count_if(any_change).cast("bigint")
+    return F.count_if(any_changed(fields)).cast("bigint")
 
 
 # ---- probable revisions ------------------------------------------------------

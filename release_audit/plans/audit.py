@@ -102,11 +102,18 @@ def run_audit(d: Deliveries, dataset: str, out_dir: str, *, compare: bool = True
                                                 contract.single("breakdown_field")) if x]))
         matching = stage(C.record_matching(prev, cur, carry), f"{out_dir}/_stage/matching")
         pairs = C.matched_pairs(matching)
-        match = records(C.match_summary(matching, dataset))[0]
-        change_counts = pairs.agg(C.changed_records(pairs, tracked).alias("changed_records"))
+        # Class counts, changed records and per-field changes in one aggregate over the matching.
+        is_pair = F.col("match_class") == "matched"
+        fused = records(matching.agg(
+            *[F.count_if(F.col("match_class") == k).cast("bigint").alias(k) for k in C.MATCH_CLASSES],
+            F.count_if(is_pair & C.any_changed(tracked)).cast("bigint").alias("changed_records"),
+            *[F.count_if(is_pair & C.differs(F.col(f"p_{f}"), F.col(f"c_{f}"))).cast("bigint").alias(f"field__{f}")
+              for f in tracked]))[0]
+        match = {"dataset": dataset, **{k: fused[k] for k in C.MATCH_CLASSES}}
         comparison = {"matching": match,
-                      "changed_records": records(change_counts)[0]["changed_records"],
-                      "changed_fields": records(C.changed_field_counts(pairs, tracked, dataset))}
+                      "changed_records": fused["changed_records"],
+                      "changed_fields": [{"dataset": dataset, "field": f, "changed": fused[f"field__{f}"]}
+                                         for f in tracked]}
         if contract.single("group_field"):
             comparison["added_by_group"] = records(C.added_by_group(matching, contract.single("group_field")))
         if status_field:

@@ -50,19 +50,29 @@ class Deliveries:
 
     def layout(self, dataset: str) -> ReleaseLayout:
         if dataset not in self._layouts:
-            self._layouts[dataset] = read_layout(self.files, self.lines[dataset], dataset)
+            self._layouts[dataset] = read_layout(self.files, self.lines[dataset], dataset,
+                                                 self.file_count(dataset))
         return self._layouts[dataset]
 
+    @cached_property
+    def file_counts(self) -> dict[tuple[str, str], int]:
+        """Files per (dataset, release): one small aggregate of the manifest, collected once."""
+        rows = self.files.groupBy("dataset", "release").count().collect()
+        return {(r.dataset, r.release): r["count"] for r in rows
+                if r.dataset is not None and r.release is not None}
+
     @cached_property
     def release_labels(self) -> dict[str, list[str]]:
         """Release labels per dataset in time order (labels sort as text in time order)."""
-        rows = self.files.select("dataset", "release").distinct().collect()
         out: dict[str, list[str]] = {}
-        for r in rows:
-            if r.dataset is not None and r.release is not None:
-                out.setdefault(r.dataset, []).append(r.release)
+        for dataset, release in self.file_counts:
+            out.setdefault(dataset, []).append(release)
         return {k: sorted(v) for k, v in out.items()}
 
+    def file_count(self, dataset: str, releases: Sequence[str] | None = None) -> int:
+        return sum(n for (d, r), n in self.file_counts.items()
+                   if d == dataset and (releases is None or r in releases))
+
     def releases(self, dataset: str) -> list[str]:
         return list(self.release_labels.get(dataset, []))
 
@@ -97,7 +107,8 @@ class ReleaseSet:
     def raw(self) -> DataFrame:
         """Raw text records with ``dataset, release, file_name, row_id`` and one column per header."""
         return raw_records(self.deliveries.files, self.deliveries.lines[self.dataset], self.dataset,
-                           self.releases, self.layout)
+                           self.releases, self.layout,
+                           file_count=self.deliveries.file_count(self.dataset, self.releases))
 
     @cached_property
     def typed(self) -> DataFrame:

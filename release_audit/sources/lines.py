@@ -93,10 +93,10 @@ class ReleaseLayout:
         return {n for h in self.headers if h.release == release for n in h.canonical}
 
 
-def read_layout(files: DataFrame, lines: DataFrame, dataset: str) -> ReleaseLayout:
+def read_layout(files: DataFrame, lines: DataFrame, dataset: str, file_count: int | None = None) -> ReleaseLayout:
     """Collects the header of every file of the dataset: one short row per file."""
     dataset_files = manifest(files, dataset)
-    rows = header_lines(lines, dataset_files).select(
+    rows = header_lines(lines, dataset_files, file_count).select(
         "file_id", "release", "file_name", "canonical").collect()
     return ReleaseLayout(dataset, tuple(
         FileHeader(r.file_id, r.release, r.file_name, tuple(r.canonical)) for r in rows))
@@ -120,7 +120,8 @@ def file_offsets(lines: DataFrame, files: DataFrame, file_count: int | None = No
 
 def raw_records(files: DataFrame, lines: DataFrame, dataset: str,
                 releases: Sequence[str] | None = None, layout: ReleaseLayout | None = None,
-                keep: Sequence[str] = ("dataset", "release", "file_name")) -> DataFrame:
+                keep: Sequence[str] = ("dataset", "release", "file_name"),
+                file_count: int | None = None) -> DataFrame:
     """One row per CSV record of the chosen releases, every field as text.
 
     Columns: ``keep`` manifest columns, ``row_id`` (1-based, by file name then line
@@ -131,7 +132,8 @@ def raw_records(files: DataFrame, lines: DataFrame, dataset: str,
     if layout is None:
         layout = read_layout(files, lines, dataset)
     chosen = manifest(files, dataset, releases)
-    file_count = chosen.count()
+    if file_count is None:
+        file_count = chosen.count()
     columns = layout.columns
     heads = header_lines(lines, chosen, file_count).select(
         "file_id",
