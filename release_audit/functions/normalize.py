@@ -6,6 +6,7 @@ projection that stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, functions as F
@@ -21,6 +22,9 @@ SHORT_ZIP_PATTERN = r"^[0-9]{3,4}\z"
 # strftime directives that dates may use, and the Spark pattern letters that parse them;
 # single letters accept one or two digits.
 _STRFTIME = {"Y": "yyyy", "m": "M", "d": "d", "H": "H", "M": "m", "S": "s"}
+# The digits each directive accepts: four for the year, one or two for the rest.
+_SHAPES = {"Y": "[0-9]{4}", "m": "[0-9]{1,2}", "d": "[0-9]{1,2}", "H": "[0-9]{1,2}", "M": "[0-9]{1,2}",
+           "S": "[0-9]{1,2}"}
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
@@ -50,6 +54,23 @@ def spark_date_pattern(strftime_format: str) -> str:
     return "".join(out)
 
 
+def date_shape(strftime_format: str) -> str:
+    """A regular expression for the text a strftime format can match, digits counted."""
+    out, i = ["^"], 0
+    while i < len(strftime_format):
+        ch = strftime_format[i]
+        if ch == "%":
+            if i + 1 >= len(strftime_format) or strftime_format[i + 1] not in _SHAPES:
+                raise ValueError(f"unsupported date directive in {strftime_format!r}")
+            out.append(_SHAPES[strftime_format[i + 1]])
+            i += 2
+        else:
+            out.append(re.escape(ch))
+            i += 1
+    out.append(r"\z")
+    return "".join(out)
+
+
 def to_string(raw: Column) -> Column:
     return blank_to_null(raw)
 
@@ -59,7 +80,10 @@ def to_date(raw: Column, formats: Sequence[str]) -> Column:
     text = blank_to_null(raw)
     if not formats:
         return F.lit(None).cast("date")
-    return F.coalesce(*[F.try_to_date(text, spark_date_pattern(f)) for f in formats])
+    # A format is tried only on text of its shape: cheaper than a failed parse, and the
+    # digit counts of the strftime directives hold exactly.
+    return F.coalesce(*[F.when(text.rlike(date_shape(f)), F.try_to_date(text, spark_date_pattern(f)))
+                        for f in formats])
 
 
 def to_number(raw: Column) -> Column:

@@ -94,6 +94,65 @@ def repair_counts(raw: DataFrame, contract: Contract) -> DataFrame:
             .filter(F.col("n") > 0))
 
 
+REPAIR_SCHEMA = "dataset string, release string, column_name string, kind string, n bigint"
+
+
+RAW_PREFIX = "raw__"
+
+
+def typed_with_raw(raw: DataFrame, contract: Contract, keep: Sequence[str] = PASS_THROUGH) -> DataFrame:
+    """Typed records that still carry each source column as ``raw__<header>``, for observing repairs."""
+    typed = typed_records(raw, contract, keep)
+    sources = sorted({canonical_name(c.source_header) for c in contract.columns} & set(raw.columns))
+    kept = [c for c in keep if c in raw.columns]
+    return raw.select(*kept, "row_id",
+                      *[typed_column(raw, contract, c).alias(c.name) for c in contract.columns],
+                      *[F.col(s).alias(RAW_PREFIX + s) for s in sources]).select(*typed.columns, *[
+                          RAW_PREFIX + s for s in sources])
+
+
+def observed_repairs(wide: DataFrame, contract: Contract, releases: Sequence[str]) -> tuple[list, list]:
+    """Repair counts as global aggregates (one per release and check), for ``DataFrame.observe``.
+
+    ``wide`` is :func:`typed_with_raw` output, so a parse failure compares the stored
+    typed value with its text instead of typing the text a second time. Returns the
+    aggregate columns and, for each, its (release, column_name, kind).
+    """
+    checks = []
+    float_ids = set(contract.setting("float_id_columns"))
+    for spec in contract.columns:
+        name = RAW_PREFIX + canonical_name(spec.source_header)
+        if name not in wide.columns:
+            continue
+        text = F.col(name)
+        if spec.data_type == "date":
+            checks.append((spec.name, "us_date_format", N.is_us_date(text)))
+        elif spec.data_type == "boolean":
+            checks.append((spec.name, "true_false_coding", N.is_true_false_word(text)))
+        elif spec.data_type == "zip":
+            checks.append((spec.name, "lost_leading_zero", N.is_short_zip(text)))
+        elif spec.data_type == "status":
+            checks.append((spec.name, "respelled", N.is_respelled(text, contract.status_map)))
+        if spec.name in float_ids:
+            checks.append((spec.name, "float_id", N.is_float_id(text)))
+        if spec.data_type in N.PARSED_TYPES:
+            source = N.strip_float_suffix(text) if spec.name in float_ids else text
+            unparsed = blank_to_null(source).isNotNull() & F.col(spec.name).isNull()
+            checks.append((spec.name, "unparseable", F.coalesce(unparsed, F.lit(False))))
+    aggs, labels = [], []
+    for release in releases:
+        for col, kind, cond in checks:
+            aggs.append(F.count_if((F.col("release") == release) & cond).alias(f"r{len(aggs)}"))
+            labels.append((release, col, kind))
+    return aggs, labels
+
+
+def repair_rows(dataset: str, values: dict, labels: list) -> list[tuple]:
+    """Rows of ``repair_counts`` from observed values, n > 0 only."""
+    return [(dataset, rel, col, kind, int(values[f"r{i}"]))
+            for i, (rel, col, kind) in enumerate(labels) if values.get(f"r{i}")]
+
+
 def fix_counts(repairs: DataFrame) -> DataFrame:
     return repairs.filter(F.col("kind") != "unparseable")
 

@@ -30,6 +30,27 @@ def null_rate_drift(previous: DataFrame, current: DataFrame, contract: Contract,
             .orderBy("position").drop("position"))
 
 
+def null_rate_drift_between(typed: DataFrame, contract: Contract, previous: str, current: str,
+                            threshold: float = 0.01) -> DataFrame:
+    """Null-rate drift over a frame holding both releases (``release`` column), in one aggregate.
+
+    Each share is the average of a NULL test over that release's rows only, so it is
+    NULL when the release has no rows.
+    """
+    cols = contract.public_columns
+    side = lambda label, c: F.avg(F.when(F.col("release") == label, F.col(c).isNull().cast("double")))
+    rates = typed.agg(*[agg for i, c in enumerate(cols)
+                        for agg in (side(previous, c).alias(f"p{i}"), side(current, c).alias(f"c{i}"))])
+    rows = []
+    for i, c in enumerate(cols):
+        change = F.col(f"c{i}") - F.col(f"p{i}")
+        rows.append(F.struct(F.lit(contract.dataset).alias("dataset"), F.lit(c).alias("column_name"),
+                             F.col(f"p{i}").alias("null_previous"), F.col(f"c{i}").alias("null_current"),
+                             change.alias("change"),
+                             F.coalesce(F.abs(change) > F.lit(float(threshold)), F.lit(False)).alias("shifted")))
+    return rates.select(F.inline(F.array(*rows)))
+
+
 def format_drift(findings: DataFrame, previous: str, current: str) -> DataFrame:
     """Sets one dataset's per-release findings side by side.
 

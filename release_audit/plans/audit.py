@@ -25,11 +25,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, functions as F
 
 from release_audit.operators import compare as C
-from release_audit.operators.drift import format_drift, null_rate_drift
+from release_audit.operators.drift import null_rate_drift_between
 from release_audit.operators.headers import schema_conformance
 from release_audit.operators.routing import clean_rows, quality_gate, quarantine_rows, split_counts
 from release_audit.operators.rules import evaluate_rules, rule_summary, with_row_status
-from release_audit.plans.drift import format_findings
+from release_audit.plans.drift import findings_from_metrics, side_by_side
 from release_audit.plans.release import Deliveries
 from release_audit.session import stage
 from release_audit.sinks.outputs import records, write_document, write_rows
@@ -85,10 +85,12 @@ def run_audit(d: Deliveries, dataset: str, out_dir: str, *, compare: bool = True
     metrics: dict = {"dataset": dataset, "previous_release": previous, "current_release": current}
     files = manifest(d.files, dataset, labels)
     releases = files.select("dataset", "release").distinct()
-    metrics["schema"] = records(schema_conformance(header_lines(d.lines[dataset], files), releases, contract)
-                                .orderBy("release", "column_name"))
-    metrics["repairs"] = records(rs.repairs.orderBy("release", "column_name", "kind"))
-    metrics["rule_summary"] = records(rule_summary(status, contract).orderBy("position"))
+    # Small metric tables are sorted on the driver after collection.
+    metrics["schema"] = sorted(records(schema_conformance(header_lines(d.lines[dataset], files), releases,
+                                                          contract)),
+                               key=lambda r: (r["release"], r["column_name"]))
+    metrics["repairs"] = sorted(records(rs.repairs), key=lambda r: (r["release"], r["column_name"], r["kind"]))
+    metrics["rule_summary"] = sorted(records(rule_summary(status, contract)), key=lambda r: r["position"])
     metrics["split"] = split
     summary = {"current_rows": split["rows"], "quarantined": split["quarantined"],
                "flagged": split["flagged"], "clean": split["clean"]}
@@ -128,9 +130,10 @@ def run_audit(d: Deliveries, dataset: str, out_dir: str, *, compare: bool = True
             comparison["probable_revisions"] = records(
                 C.probable_revisions(matching, contract.snapshot_key, contract.loose_key))[0]
         metrics["comparison"] = comparison
-        metrics["null_rate_drift"] = records(null_rate_drift(prev, cur, contract, drift_threshold))
-        metrics["format_drift"] = records(format_drift(format_findings(d, rs), previous, current)
-                                          .orderBy("section", "column_name", "kind"))
+        metrics["null_rate_drift"] = records(null_rate_drift_between(keyed, contract, previous, current,
+                                                                     drift_threshold))
+        metrics["format_drift"] = side_by_side(
+            findings_from_metrics(rs.layout, metrics["schema"], metrics["repairs"], labels), previous, current)
         summary = {"previous_rows": match["matched"] + match["only_previous"] + match["ambiguous_previous"],
                    **summary,
                    **{k: match[k] for k in C.MATCH_CLASSES},

@@ -39,3 +39,39 @@ def format_findings(d: Deliveries, rs: ReleaseSet) -> DataFrame:
                            .otherwise(F.lit("fix")).alias("section"),
                            "column_name", "kind", F.col("n").cast("bigint").alias("value"))
     return header.unionByName(schema).unionByName(fixes).select(*FINDING_COLUMNS)
+
+
+def findings_from_metrics(layout, schema_rows: list[dict], repair_rows: list[dict],
+                          releases: list[str]) -> list[dict]:
+    """The same findings as :func:`format_findings`, from a run's already collected metrics."""
+    out = []
+    for release in releases:
+        heads = [h for h in layout.headers if h.release == release]
+        for kind, n in (("quoted", sum(h.quoted for h in heads)), ("camel_case", sum(h.camel_case for h in heads))):
+            out.append({"dataset": layout.dataset, "release": release, "section": "header",
+                        "column_name": None, "kind": kind, "value": n})
+    for r in schema_rows:
+        if r["status"] != "present" and r["release"] in releases:
+            out.append({"dataset": r["dataset"], "release": r["release"], "section": "schema",
+                        "column_name": r["column_name"], "kind": r["status"], "value": 1})
+    for r in repair_rows:
+        if r["release"] in releases:
+            out.append({"dataset": r["dataset"], "release": r["release"],
+                        "section": "parse" if r["kind"] == "unparseable" else "fix",
+                        "column_name": r["column_name"], "kind": r["kind"], "value": r["n"]})
+    return out
+
+
+def side_by_side(findings: list[dict], previous: str, current: str) -> list[dict]:
+    """Format drift rows from findings: previous and current values, 0 when absent, both-0 rows dropped."""
+    table: dict[tuple, dict] = {}
+    for f in findings:
+        key = (f["dataset"], f["section"], f["column_name"], f["kind"])
+        row = table.setdefault(key, {"dataset": key[0], "section": key[1], "column_name": key[2],
+                                     "kind": key[3], "previous": 0, "current": 0})
+        if f["release"] == previous:
+            row["previous"] += int(f["value"])
+        elif f["release"] == current:
+            row["current"] += int(f["value"])
+    rows = [r for r in table.values() if r["previous"] or r["current"]]
+    return sorted(rows, key=lambda r: (r["section"], r["column_name"] or "", r["kind"]))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from release_audit.operators import compare as C
 from release_audit.operators.checksum import checksum_audit, file_digests
 from release_audit.operators.conform import fix_counts, parse_failures
-from release_audit.operators.drift import format_drift as side_by_side, null_rate_drift as null_rate_drift_op
+from release_audit.operators.drift import format_drift as side_by_side, null_rate_drift_between
 from release_audit.operators.headers import (header_names as header_names_op, header_styles as header_styles_op,
                                              release_profile, schema_conformance as schema_conformance_op)
 from release_audit.operators.lineage import cluster_table, connected_components, node_id, node_rank, node_row
@@ -357,9 +357,7 @@ def null_rate_drift(spark: SparkSession, data_dir: str, threshold: float = 0.01)
     out = []
     for ds in DATASETS:
         rs, prev, cur = pair_sets(d, ds)
-        typed = rs.typed
-        out.append(null_rate_drift_op(typed.filter(F.col("release") == prev),
-                                      typed.filter(F.col("release") == cur), rs.contract, threshold))
+        out.append(null_rate_drift_between(rs.typed, rs.contract, prev, cur, threshold))
     return union_all(out)
 
 

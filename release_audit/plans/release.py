@@ -11,11 +11,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from release_audit.contract import Contract, load_contracts
 from release_audit.functions.text import canonical_name
-from release_audit.operators.conform import repair_counts, typed_records
+from release_audit.operators.conform import (REPAIR_SCHEMA, observed_repairs, repair_counts, repair_rows,
+                                            typed_records, typed_with_raw)
 from release_audit.operators.identity import with_key_count, with_snapshot_key
 from release_audit.operators.rules import evaluate_rules, with_row_status
 from release_audit.session import new_run_dir, stage
@@ -121,9 +122,17 @@ class ReleaseSet:
         The typed rows and their key are staged as a table once, so the lines are
         parsed a single time: the share counts and every later check, route and
         comparison read the stored columns, and filters of later stages meet the
-        table scan instead of being pushed back into the parser.
+        table scan instead of being pushed back into the parser. Repair counts are
+        observed during the same write.
         """
-        rows = with_snapshot_key(self.typed, self.contract.snapshot_key)
+        labels = self.releases or self.deliveries.releases(self.dataset)
+        wide = typed_with_raw(self.raw, self.contract, keep=("dataset", "release"))
+        aggs, self._repair_labels = observed_repairs(wide, self.contract, labels)
+        if aggs:
+            self._repair_observation = Observation()
+            wide = wide.observe(self._repair_observation, *aggs)
+        typed = wide.select(*self.typed.columns)
+        rows = with_snapshot_key(typed, self.contract.snapshot_key)
         staged = stage(rows, f"{self.run_dir}/typed")
         return with_key_count(staged, by=("dataset", "release"))
 
@@ -141,9 +150,18 @@ class ReleaseSet:
 
     @cached_property
     def repairs(self) -> DataFrame:
-        """Repair and parse-failure counts: one aggregate over the raw text, computed once per set."""
+        """Repair and parse-failure counts, computed once per set.
+
+        Taken from the counts observed while the typed rows were staged when that
+        has happened; otherwise one aggregate over the raw text.
+        """
+        spark = self.deliveries.spark
+        observation = getattr(self, "_repair_observation", None)
+        if "keyed" in self.__dict__ and observation is not None:
+            rows = repair_rows(self.dataset, observation.get, self._repair_labels)
+            return spark.createDataFrame(rows, REPAIR_SCHEMA)
         counts = repair_counts(self.raw, self.contract)
-        return self.deliveries.spark.createDataFrame(counts.collect(), counts.schema)
+        return spark.createDataFrame(counts.collect(), counts.schema)
 
     def missing_required(self) -> dict[str, list[str]]:
         """Per release, required contract columns whose header no file of the release has."""

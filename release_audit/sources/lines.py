@@ -68,6 +68,8 @@ class FileHeader:
     release: str
     file_name: str
     canonical: tuple[str, ...]
+    quoted: bool = False
+    camel_case: bool = False
 
 
 @dataclass(frozen=True)
@@ -96,10 +98,14 @@ class ReleaseLayout:
 def read_layout(files: DataFrame, lines: DataFrame, dataset: str, file_count: int | None = None) -> ReleaseLayout:
     """Collects the header of every file of the dataset: one short row per file."""
     dataset_files = manifest(files, dataset)
+    first = F.col("headers")[0]
     rows = header_lines(lines, dataset_files, file_count).select(
-        "file_id", "release", "file_name", "canonical").collect()
+        "file_id", "release", "file_name", "canonical",
+        F.col("text").startswith('"').alias("quoted"),
+        F.coalesce(first != F.lower(first), F.lit(False)).alias("camel_case")).collect()
     return ReleaseLayout(dataset, tuple(
-        FileHeader(r.file_id, r.release, r.file_name, tuple(r.canonical)) for r in rows))
+        FileHeader(r.file_id, r.release, r.file_name, tuple(r.canonical), bool(r.quoted), bool(r.camel_case))
+        for r in rows))
 
 
 def file_offsets(lines: DataFrame, files: DataFrame, file_count: int | None = None) -> DataFrame:

@@ -55,3 +55,33 @@ def test_row_ids_are_dense_and_follow_file_order(deliveries):
         assert [i for i, _ in ids] == list(range(1, len(ids) + 1))
         names = [n for _, n in ids]
         assert names == sorted(names)
+
+
+def test_observed_repairs_equal_the_aggregate(spark, tiny_dir):
+    from release_audit.operators.conform import repair_counts
+    d = Deliveries.from_dir(spark, tiny_dir)
+    for dataset in ("loans", "retail"):
+        rs = d.release_set(dataset)
+        rs.keyed.count()
+        observed = sorted(tuple(r) for r in rs.repairs.collect())
+        direct = sorted(tuple(r) for r in repair_counts(rs.raw, rs.contract).collect())
+        assert observed == direct and observed
+
+
+def test_run_format_drift_equals_the_query(spark, tiny_dir):
+    from release_audit.operators.drift import format_drift
+    from release_audit.plans.audit import run_audit
+    from release_audit.plans.drift import format_findings
+    from release_audit.session import new_run_dir
+    d = Deliveries.from_dir(spark, tiny_dir)
+    outcome = run_audit(d, "loans", new_run_dir(spark, "test-audit"), max_quarantine_rate=0.5)
+    prev, cur = d.pair("loans")
+    query = sorted(tuple(r) for r in format_drift(format_findings(d, d.release_set("loans", [prev, cur])),
+                                                  prev, cur).collect())
+    run = sorted(tuple(r.values()) for r in outcome.metrics["format_drift"])
+    assert run == query
+    s = outcome.summary
+    assert s["previous_rows"] == s["matched"] + s["only_previous"] + s["ambiguous_previous"]
+    assert s["current_rows"] == s["matched"] + s["only_current"] + s["ambiguous_current"]
+    assert s["clean"] == s["current_rows"] - s["quarantined"]
+    assert [g["metric"] for g in outcome.gate] == ["quarantine_rate"]
