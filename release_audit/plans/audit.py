@@ -70,7 +70,7 @@ def run_audit(d: Deliveries, dataset: str, out_dir: str, *, compare: bool = True
     if not compare:
         previous = None
     labels = [previous, current] if previous else [current]
-    rs = d.release_set(dataset, labels, work_dir=f"{out_dir}/_stage")
+    rs = d.release_set(dataset, labels, work_dir=f"{out_dir}/_stage", observe_repairs=True)
     contract = rs.contract
     rs.require_columns()
 

@@ -85,8 +85,9 @@ class Deliveries:
         return (labels[-2] if len(labels) > 1 else None), labels[-1]
 
     def release_set(self, dataset: str, releases: Sequence[str] | None = None,
-                    work_dir: str | None = None) -> "ReleaseSet":
-        return ReleaseSet(self, dataset, None if releases is None else list(releases), work_dir)
+                    work_dir: str | None = None, observe_repairs: bool = False) -> "ReleaseSet":
+        return ReleaseSet(self, dataset, None if releases is None else list(releases), work_dir,
+                          observe_repairs)
 
 
 @dataclass
@@ -95,6 +96,7 @@ class ReleaseSet:
     dataset: str
     releases: list[str] | None = None
     work_dir: str | None = None
+    observe_repairs: bool = False
 
     @property
     def contract(self) -> Contract:
@@ -125,13 +127,15 @@ class ReleaseSet:
         table scan instead of being pushed back into the parser. Repair counts are
         observed during the same write.
         """
-        labels = self.releases or self.deliveries.releases(self.dataset)
-        wide = typed_with_raw(self.raw, self.contract, keep=("dataset", "release"))
-        aggs, self._repair_labels = observed_repairs(wide, self.contract, labels)
-        if aggs:
-            self._repair_observation = Observation()
-            wide = wide.observe(self._repair_observation, *aggs)
-        typed = wide.select(*self.typed.columns)
+        typed = self.typed
+        if self.observe_repairs:
+            labels = self.releases or self.deliveries.releases(self.dataset)
+            wide = typed_with_raw(self.raw, self.contract, keep=("dataset", "release"))
+            aggs, self._repair_labels = observed_repairs(wide, self.contract, labels)
+            if aggs:
+                self._repair_observation = Observation()
+                wide = wide.observe(self._repair_observation, *aggs)
+            typed = wide.select(*self.typed.columns)
         rows = with_snapshot_key(typed, self.contract.snapshot_key)
         staged = stage(rows, f"{self.run_dir}/typed")
         return with_key_count(staged, by=("dataset", "release"))

@@ -8,10 +8,12 @@ record, fields placed by canonical header name, never by position, with a
 stable row id.
 
 Plan shape: the manifest is tiny (one row per file) and is broadcast after its
-size is checked; headers are one line per file and are the only thing brought
-to the driver (as Spark's own CSV reader does to learn a schema). Data lines are
-parsed by Spark's JVM CSV parser and never leave the executors. Row ids come
-from per-file line counts plus the line number, so no global sort or
+size is checked. Per file, the header line and the last line number are the
+only things brought to the driver (as Spark's own CSV reader reads a header to
+learn a schema); from them the driver builds the per-file layout table (field
+positions and row-id offset), which is broadcast to the line scan. Data lines
+are parsed by Spark's JVM CSV parser and never leave the executors. Row ids
+come from per-file line counts plus the line number, so no global sort or
 single-task window is needed.
 """
 
@@ -20,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from release_audit.functions.text import canonical_name_col, csv_record, csv_split
 
@@ -70,6 +72,7 @@ class FileHeader:
     canonical: tuple[str, ...]
     quoted: bool = False
     camel_case: bool = False
+    last_line: int = 1
 
 
 @dataclass(frozen=True)
@@ -96,32 +99,52 @@ class ReleaseLayout:
 
 
 def read_layout(files: DataFrame, lines: DataFrame, dataset: str, file_count: int | None = None) -> ReleaseLayout:
-    """Collects the header of every file of the dataset: one short row per file."""
+    """Collects, per file of the dataset, its header and its last line number: one short row per file.
+
+    Two small jobs: line 1 of each file (row groups without it are skipped by the
+    scan), and the largest line number per file, which reads only two integer
+    columns and combines map-side.
+    """
     dataset_files = manifest(files, dataset)
+    if file_count is None:
+        file_count = dataset_files.count()
     first = F.col("headers")[0]
-    rows = header_lines(lines, dataset_files, file_count).select(
+    heads = header_lines(lines, dataset_files, file_count).select(
         "file_id", "release", "file_name", "canonical",
         F.col("text").startswith('"').alias("quoted"),
         F.coalesce(first != F.lower(first), F.lit(False)).alias("camel_case")).collect()
+    last = {r.file_id: r.last_line for r in
+            lines.join(_small(dataset_files.select("file_id"), file_count), "file_id")
+            .groupBy("file_id").agg(F.max("line_no").alias("last_line")).collect()}
     return ReleaseLayout(dataset, tuple(
-        FileHeader(r.file_id, r.release, r.file_name, tuple(r.canonical), bool(r.quoted), bool(r.camel_case))
-        for r in rows))
+        FileHeader(r.file_id, r.release, r.file_name, tuple(r.canonical), bool(r.quoted), bool(r.camel_case),
+                   int(last.get(r.file_id) or 1))
+        for r in heads))
 
 
-def file_offsets(lines: DataFrame, files: DataFrame, file_count: int | None = None) -> DataFrame:
-    """Per file, the row id of its first record minus one.
+def layout_table(spark, layout: ReleaseLayout, releases: Sequence[str] | None = None) -> DataFrame:
+    """Per file of the chosen releases: manifest columns, row-id offset and the position of each column.
 
-    Records of a release are numbered by (file_name, line_no). A file contributes
-    ``max(line_no) - 1`` records (line numbers are physical and dense), so a
-    running sum over the small per-file table gives each file's offset.
+    Built from the collected layout (one row per file). Records of a release are
+    numbered by (file_name, line_no); a file holds ``last_line - 1`` records, so a
+    running sum in file-name order gives each file's offset. ``field_index[j]``
+    is the 1-based position of output column j in the file's header, 0 if absent.
     """
-    last_line = (lines.groupBy("file_id").agg(F.max("line_no").alias("last_line")))
-    per_file = (files.select(*MANIFEST_COLUMNS)
-                .join(_small(last_line, file_count or MAX_BROADCAST_FILES), "file_id", "left")
-                .withColumn("records", F.greatest(F.coalesce(F.col("last_line"), F.lit(1)) - 1, F.lit(0))))
-    order = (Window.partitionBy("dataset", "release").orderBy("file_name", "file_id")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    return per_file.withColumn("offset", F.coalesce(F.sum("records").over(order), F.lit(0)))
+    columns = layout.columns
+    rows, offsets = [], {}
+    for h in sorted(layout.headers, key=lambda h: (h.release, h.file_name, h.file_id)):
+        if releases is not None and h.release not in releases:
+            continue
+        offset = offsets.get(h.release, 0)
+        offsets[h.release] = offset + max(h.last_line - 1, 0)
+        position = {}
+        for i, name in enumerate(h.canonical):
+            position.setdefault(name, i + 1)
+        rows.append((h.file_id, layout.dataset, h.release, h.file_name, offset,
+                     [position.get(c, 0) for c in columns]))
+    schema = ("file_id bigint, dataset string, release string, file_name string, offset bigint, "
+              "field_index array<int>")
+    return spark.createDataFrame(rows, schema)
 
 
 def raw_records(files: DataFrame, lines: DataFrame, dataset: str,
@@ -136,18 +159,10 @@ def raw_records(files: DataFrame, lines: DataFrame, dataset: str,
     field, quoted or not, is NULL; other text is kept exactly.
     """
     if layout is None:
-        layout = read_layout(files, lines, dataset)
-    chosen = manifest(files, dataset, releases)
-    if file_count is None:
-        file_count = chosen.count()
+        layout = read_layout(files, lines, dataset, file_count)
     columns = layout.columns
-    heads = header_lines(lines, chosen, file_count).select(
-        "file_id",
-        F.array(*[F.array_position("canonical", F.lit(c)).cast("int") for c in columns]).alias("field_index"))
-    offsets = file_offsets(lines.join(_small(chosen.select("file_id"), file_count), "file_id"),
-                           chosen, file_count)
-    per_file = offsets.join(_small(heads, file_count), "file_id").select(
-        *MANIFEST_COLUMNS, "offset", "field_index")
+    per_file = layout_table(files.sparkSession, layout, releases)
+    file_count = sum(1 for h in layout.headers if releases is None or h.release in releases)
 
     data = lines.filter(F.col("line_no") > 1).join(_small(per_file, file_count), "file_id")
     # The parser runs once per line in its own projection; the field array then

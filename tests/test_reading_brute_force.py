@@ -61,7 +61,7 @@ def test_observed_repairs_equal_the_aggregate(spark, tiny_dir):
     from release_audit.operators.conform import repair_counts
     d = Deliveries.from_dir(spark, tiny_dir)
     for dataset in ("loans", "retail"):
-        rs = d.release_set(dataset)
+        rs = d.release_set(dataset, observe_repairs=True)
         rs.keyed.count()
         observed = sorted(tuple(r) for r in rs.repairs.collect())
         direct = sorted(tuple(r) for r in repair_counts(rs.raw, rs.contract).collect())
