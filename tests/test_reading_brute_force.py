@@ -1,5 +1,7 @@
 """Raw records and typed records against a plain-Python reading of the same tables."""
 
+import os
+
 import pytest
 
 from release_audit.functions.text import canonical_name
@@ -10,14 +12,22 @@ import brute
 CASES = [("loans", "loan_lines"), ("retail", "retail_lines")]
 
 
+FOLDERS = ["sf0.001", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def deliveries(spark, tiny_dir):
-    return Deliveries.from_dir(spark, tiny_dir)
+def deliveries(spark, folder):
+    return Deliveries.from_dir(spark, folder)
 
 
 @pytest.mark.parametrize("dataset,table", CASES)
-def test_raw_records_match_python_csv(deliveries, tiny_dir, dataset, table):
-    want = brute.raw_records(tiny_dir, dataset, table)
+def test_raw_records_match_python_csv(deliveries, folder, dataset, table):
+    want = brute.raw_records(folder, dataset, table)
     rs = deliveries.release_set(dataset)
     cols = rs.layout.columns
     got = {(r.release, r.row_id): (r.file_name, {c: r[c] for c in cols}) for r in rs.raw.collect()}
@@ -30,8 +40,8 @@ def test_raw_records_match_python_csv(deliveries, tiny_dir, dataset, table):
 
 
 @pytest.mark.parametrize("dataset,table", CASES)
-def test_typed_records_match_python_typing(deliveries, tiny_dir, dataset, table):
-    raw = brute.raw_records(tiny_dir, dataset, table)
+def test_typed_records_match_python_typing(deliveries, folder, dataset, table):
+    raw = brute.raw_records(folder, dataset, table)
     rs = deliveries.release_set(dataset)
     contract = rs.contract
     settings = {k: list(v) for k, v in contract.settings.items()}
