@@ -2,7 +2,6 @@ import datetime as dt
 import hashlib
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from release_audit.operators.checksum import checksum_audit, file_digests
 from release_audit.operators.lineage import cluster_table, connected_components

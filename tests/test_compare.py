@@ -1,6 +1,5 @@
 import random
 
-from pyspark.sql import functions as F
 
 from release_audit.operators import compare as C
 from release_audit.operators.identity import keyed

@@ -6,6 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from release_audit.plans.jobs import file_checksum_audit
 from release_audit.plans.release import Deliveries
 from release_audit.sources.files import delivery_tables, file_checksums
 
@@ -42,7 +43,6 @@ def test_files_read_like_line_tables(spark, tiny_dir):
     sums = {os.path.basename(r.path): r.sha256 for r in file_checksums(spark, paths).collect()}
     listed = {f["file_name"]: f["listed_sha256"] for f in manifest_rows if f["listed_sha256"]}
     digests = {r.file_name: r.computed_sha256 for r in
-               __import__("release_audit.plans.jobs", fromlist=["x"]).file_checksum_audit(spark, tiny_dir)
-               .filter(F.col("release") == release).collect()}
+               file_checksum_audit(spark, tiny_dir).filter(F.col("release") == release).collect()}
     assert sums == digests
     assert len(sums) == len(manifest_rows) and listed

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from release_audit.functions.keys import snapshot_key
 from release_audit.operators.identity import keyed

@@ -95,3 +95,39 @@ def test_run_format_drift_equals_the_query(spark, tiny_dir):
     assert s["current_rows"] == s["matched"] + s["only_current"] + s["ambiguous_current"]
     assert s["clean"] == s["current_rows"] - s["quarantined"]
     assert [g["metric"] for g in outcome.gate] == ["quarantine_rate"]
+
+
+@pytest.mark.parametrize("dataset,table", CASES)
+def test_match_counts_match_python(deliveries, folder, dataset, table):
+    from collections import Counter
+
+    from release_audit.operators import compare as C
+    raw = brute.raw_records(folder, dataset, table)
+    rs = deliveries.release_set(dataset)
+    contract = rs.contract
+    settings = {k: list(v) for k, v in contract.settings.items()}
+    specs = {s.name: s for s in contract.columns}
+    prev, cur = deliveries.pair(dataset)
+
+    def key(rec):
+        out = []
+        for name in contract.snapshot_key:
+            spec = specs[name]
+            text = rec.get(canonical_name(spec.source_header))
+            if name in contract.setting("float_id_columns") and text is not None:
+                stripped = text.strip(" ")
+                text = stripped[:-2] if stripped.endswith(".0") else text
+            out.append(brute.typed_value(text, spec.data_type, settings))
+        return tuple(out)
+
+    keys = {rel: Counter(key(rec) for (r, _), (_, rec) in raw.items() if r == rel) for rel in (prev, cur)}
+    unique = {rel: {k for k, n in keys[rel].items() if n == 1} for rel in keys}
+    want = {"matched": len(unique[prev] & unique[cur]),
+            "only_previous": len(unique[prev] - unique[cur]),
+            "only_current": len(unique[cur] - unique[prev]),
+            "ambiguous_previous": sum(n for n in keys[prev].values() if n > 1),
+            "ambiguous_current": sum(n for n in keys[cur].values() if n > 1)}
+    k = rs.keyed
+    got = C.match_summary(C.record_matching(k.filter(k.release == prev), k.filter(k.release == cur)),
+                          dataset).collect()[0].asDict()
+    assert {c: got[c] for c in want} == want

@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from release_audit.contract import ColumnSpec, Contract, RuleSpec
 from release_audit.functions import rules as R
