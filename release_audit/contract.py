@@ -8,11 +8,12 @@ It can be built directly or loaded from the three contract tables
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass, field
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 DATA_TYPES = ("string", "date", "number", "integer", "boolean", "zip", "status")
 SEVERITIES = ("error", "warning", "info")
@@ -168,9 +169,13 @@ def contract_from_rows(dataset: str, columns: Sequence[Mapping], rules: Sequence
 
 
 def load_contracts(columns: DataFrame, rules: DataFrame, settings: DataFrame) -> dict[str, Contract]:
-    """Collects the three small, fixed contract tables into one Contract per dataset."""
-    col_rows = [r.asDict() for r in columns.collect()]
-    rule_rows = [r.asDict() for r in rules.collect()]
-    set_rows = [r.asDict() for r in settings.collect()]
-    datasets = sorted({r["dataset"] for r in col_rows})
-    return {d: contract_from_rows(d, col_rows, rule_rows, set_rows) for d in datasets}
+    """Collects the three small, fixed contract tables, in one job, into one Contract per dataset."""
+    tagged = None
+    for tag, table in (("columns", columns), ("rules", rules), ("settings", settings)):
+        part = table.select(F.lit(tag).alias("tag"), F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"}).alias("row"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    rows: dict[str, list[dict]] = {"columns": [], "rules": [], "settings": []}
+    for r in tagged.collect():
+        rows[r.tag].append(json.loads(r.row))
+    datasets = sorted({r["dataset"] for r in rows["columns"] if r.get("dataset")})
+    return {d: contract_from_rows(d, rows["columns"], rows["rules"], rows["settings"]) for d in datasets}
