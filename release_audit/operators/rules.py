@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from release_audit.contract import Contract, RuleSpec
+from release_audit.functions.rules import ident, literal
 
 
 def flag_name(rule: RuleSpec) -> str:
@@ -50,52 +51,44 @@ def example_columns(contract: Contract, rule: RuleSpec, available: Sequence[str]
             if c != "snapshot_key" and c not in pii and c in available]
 
 
-def _example_text(example: Column, columns: Sequence[str]) -> Column:
-    if not columns:
-        return F.lit(None).cast("string")
-    parts = [F.concat(F.lit(f"{c}="), F.coalesce(example[c].cast("string"), F.lit("missing")))
-             for c in columns]
-    return F.when(example.isNotNull(), F.concat_ws("; ", *parts))
-
-
 def rule_summary(flagged: DataFrame, contract: Contract) -> DataFrame:
     """Per rule in contract order: rows, failures, rate and the lowest failing row as an example.
 
     One aggregate over the release. The example is the minimum of
     ``struct(row_id, columns...)`` over failing rows, which is the row with the
     lowest id; only its typed values travel, and the text is built afterwards.
+    The wide aggregate and the per-rule rows are written as SQL expressions, so
+    the plan is built in a few calls however many rules the contract has.
     """
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    examples = {}
-    for i, r in enumerate(contract.rules):
-        cols = example_columns(contract, r, flagged.columns)
-        examples[r.rule_id] = cols
-        aggs.append(F.count_if(F.col(flag_name(r))).alias(f"f{i}"))
-        aggs.append(F.min(F.when(F.col(flag_name(r)),
-                                 F.struct(F.col("row_id"), *[F.col(c) for c in cols]))).alias(f"e{i}"))
-    totals = flagged.agg(*aggs)
-    rows = []
-    for i, r in enumerate(contract.rules):
-        failed = F.col(f"f{i}").cast("bigint")
-        rows.append(F.struct(
-            F.lit(contract.dataset).alias("dataset"),
-            F.lit(r.position).cast("int").alias("position"),
-            F.lit(r.rule_id).alias("rule_id"),
-            F.lit(r.check_kind).alias("check_kind"),
-            F.lit(r.severity).alias("severity"),
-            F.lit(r.description).alias("description"),
-            F.col("rows").cast("bigint").alias("rows"),
-            failed.alias("failed"),
-            F.coalesce(F.try_divide(failed.cast("double"), F.col("rows").cast("double")),
-                       F.lit(0.0)).alias("fail_rate"),
-            F.col(f"e{i}.row_id").cast("bigint").alias("example_row_id"),
-            _example_text(F.col(f"e{i}"), examples[r.rule_id]).alias("example")))
     schema = ("dataset string, position int, rule_id string, check_kind string, severity string, "
               "description string, rows bigint, failed bigint, fail_rate double, "
               "example_row_id bigint, example string")
-    if not rows:
+    if not contract.rules:
         return flagged.sparkSession.createDataFrame([], schema)
-    return totals.select(F.inline(F.array(*rows)))
+    aggs = ["count(1) AS `rows`"]
+    rows = []
+    for i, r in enumerate(contract.rules):
+        flag = ident(flag_name(r))
+        cols = example_columns(contract, r, flagged.columns)
+        fields = ", ".join(["'row_id', row_id"] + [f"'v{j}', {ident(c)}" for j, c in enumerate(cols)])
+        aggs.append(f"count_if({flag}) AS f{i}")
+        aggs.append(f"min(CASE WHEN {flag} THEN named_struct({fields}) END) AS e{i}")
+        if cols:
+            parts = ", ".join(f"concat({literal(c + '=')}, coalesce(CAST(e{i}.v{j} AS STRING), 'missing'))"
+                              for j, c in enumerate(cols))
+            example = f"CASE WHEN e{i} IS NOT NULL THEN concat_ws('; ', {parts}) END"
+        else:
+            example = "CAST(NULL AS STRING)"
+        rows.append(
+            "named_struct("
+            f"'dataset', {literal(contract.dataset)}, 'position', CAST({int(r.position)} AS INT), "
+            f"'rule_id', {literal(r.rule_id)}, 'check_kind', {literal(r.check_kind)}, "
+            f"'severity', {literal(r.severity)}, 'description', {literal(r.description)}, "
+            f"'rows', CAST(`rows` AS BIGINT), 'failed', CAST(f{i} AS BIGINT), "
+            f"'fail_rate', coalesce(try_divide(CAST(f{i} AS DOUBLE), CAST(`rows` AS DOUBLE)), 0.0D), "
+            f"'example_row_id', CAST(e{i}.row_id AS BIGINT), 'example', {example})")
+    totals = flagged.agg(*[F.expr(a) for a in aggs])
+    return totals.selectExpr(f"inline(array({', '.join(rows)}))")
 
 
 def _joined_ids(rules: Sequence[RuleSpec]) -> Column:

@@ -167,13 +167,12 @@ def raw_records(files: DataFrame, lines: DataFrame, dataset: str,
     data = lines.filter(F.col("line_no") > 1).join(_small(per_file, file_count), "file_id")
     # The parser runs once per line in its own projection; the field array then
     # only references the parsed struct.
+    # Wide projections are written as SQL expressions: one call each to build.
+    fields = "array(" + ", ".join(f"record._c{i}" for i in range(layout.width)) + ") AS fields"
     parsed = (data.select(*MANIFEST_COLUMNS, "line_no", "offset", "field_index",
                           csv_record(F.col("text"), layout.width).alias("record"))
-              .select(*MANIFEST_COLUMNS, "line_no", "offset", "field_index",
-                      F.array(*[F.col(f"record._c{i}") for i in range(layout.width)]).alias("fields")))
-    values = []
-    for j, name in enumerate(columns):
-        pos = F.col("field_index")[j]
-        values.append(F.when(pos > 0, F.nullif(F.get("fields", pos - 1), F.lit(""))).alias(name))
-    row_id = (F.col("offset") + F.col("line_no") - 1).cast("bigint").alias("row_id")
-    return parsed.select(*keep, row_id, *values)
+              .selectExpr(*MANIFEST_COLUMNS, "line_no", "offset", "field_index", fields))
+    values = [f"CASE WHEN field_index[{j}] > 0 THEN nullif(get(fields, field_index[{j}] - 1), '') END "
+              f"AS `{name}`" for j, name in enumerate(columns)]
+    row_id = "CAST(offset + line_no - 1 AS BIGINT) AS row_id"
+    return parsed.selectExpr(*[f"`{k}`" for k in keep], row_id, *values)
