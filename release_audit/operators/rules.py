@@ -25,9 +25,13 @@ def rule_flag(contract: Contract, rule: RuleSpec) -> Column:
     return F.coalesce(F.expr(contract.rule_sql(rule)).cast("boolean"), F.lit(False))
 
 
+def rule_flag_sql(contract: Contract, rule: RuleSpec) -> str:
+    return f"coalesce(CAST(({contract.rule_sql(rule)}) AS BOOLEAN), false) AS {ident(flag_name(rule))}"
+
+
 def evaluate_rules(df: DataFrame, contract: Contract) -> DataFrame:
     """Adds one boolean ``failed__<rule_id>`` column per rule."""
-    return df.select("*", *[rule_flag(contract, r).alias(flag_name(r)) for r in contract.rules])
+    return df.selectExpr("*", *[rule_flag_sql(contract, r) for r in contract.rules])
 
 
 def rule_failures(flagged: DataFrame, contract: Contract, keep: Sequence[str] = ("dataset",)) -> DataFrame:
@@ -91,32 +95,28 @@ def rule_summary(flagged: DataFrame, contract: Contract) -> DataFrame:
     return totals.selectExpr(f"inline(array({', '.join(rows)}))")
 
 
-def _joined_ids(rules: Sequence[RuleSpec]) -> Column:
+def _joined_ids_sql(rules: Sequence[RuleSpec]) -> str:
     # Ids sorted as text ('V10' before 'V2'); an empty list is NULL.
     ordered = sorted(rules, key=lambda r: r.rule_id)
     if not ordered:
-        return F.lit(None).cast("string")
-    return F.nullif(F.concat_ws(",", *[F.when(F.col(flag_name(r)), F.lit(r.rule_id)) for r in ordered]),
-                    F.lit(""))
+        return "CAST(NULL AS STRING)"
+    parts = ", ".join(f"CASE WHEN {ident(flag_name(r))} THEN {literal(r.rule_id)} END" for r in ordered)
+    return f"nullif(concat_ws(',', {parts}), '')"
 
 
-def _any(rules: Sequence[RuleSpec]) -> Column:
-    flags = [F.col(flag_name(r)) for r in rules]
-    if not flags:
-        return F.lit(False)
-    out = flags[0]
-    for f in flags[1:]:
-        out = out | f
-    return out
+def _any_sql(rules: Sequence[RuleSpec]) -> str:
+    if not rules:
+        return "false"
+    return "(" + " OR ".join(ident(flag_name(r)) for r in rules) + ")"
 
 
 def with_row_status(flagged: DataFrame, contract: Contract) -> DataFrame:
     """Adds ``has_error, has_warning, error_rules, warning_rules``; info rules never count."""
     errors = contract.rules_by_severity("error")
     warnings = contract.rules_by_severity("warning")
-    return flagged.select(
+    return flagged.selectExpr(
         "*",
-        _any(errors).alias("has_error"),
-        _any(warnings).alias("has_warning"),
-        _joined_ids(errors).alias("error_rules"),
-        _joined_ids(warnings).alias("warning_rules"))
+        f"{_any_sql(errors)} AS has_error",
+        f"{_any_sql(warnings)} AS has_warning",
+        f"{_joined_ids_sql(errors)} AS error_rules",
+        f"{_joined_ids_sql(warnings)} AS warning_rules")
