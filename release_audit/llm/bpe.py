@@ -238,14 +238,21 @@ def read_ranks(name: str = "byte_bpe_multi_50k.tiktoken", folder: str | None = N
 
 
 def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """``doc_id, ids``: the token ids of every whole text; none for a null or empty one."""
+    """``doc_id, n_tokens, ids, exact`` of every whole text; no ids for a null or empty one.
+
+    ``exact`` tells that the ids decode to the text, byte by byte.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         t = tokenizer(ranks)
         for batch in batches:
-            ids = [t.encode(x.as_py() or "").astype(np.int32) for x in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            texts = [x.as_py() or "" for x in batch.column(1)]
+            ids = [t.encode(x) for x in texts]
+            exact = [t.decode(x) == text.encode() for x, text in zip(ids, texts, strict=True)]
+            yield pa.record_batch([batch.column(0), pa.array(map(len, ids), pa.int64()), pa.array([x.astype(np.int32) for x in ids], pa.list_(pa.int32())),
+                                   pa.array(exact, pa.bool_())], ["doc_id", "n_tokens", "ids", "exact"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids array<int>")
+    return (docs.select(F.col("doc_id").cast("bigint"), "text")
+            .mapInArrow(run, "doc_id bigint, n_tokens bigint, ids array<int>, exact boolean"))
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
