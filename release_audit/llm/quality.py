@@ -94,8 +94,11 @@ def ledger(docs: DataFrame, text: str = "text", rules: Sequence[tuple[str, str]]
     clash = {"n_words", "word_chars", "n_symbols", "n_exclaims", "n_lines", "n_dup_lines", "n_repeat_words", "failures"}
     bits = [F.when(F.expr(condition), F.lit(1 << k)).otherwise(F.lit(0)).cast("bigint")
             for k, (_, condition) in enumerate(rules)]
+    # A filter on plain failure bits would be pushed below the measurements and take them all
+    # again inside its condition; past a column that depends on the row's place it is not.
+    here = F.monotonically_increasing_id() >= 0
     return measure(docs.drop(*(clash - {text})), text).withColumn(
-        "failures", reduce(lambda a, b: a.bitwiseOR(b), bits))
+        "failures", F.when(here, reduce(lambda a, b: a.bitwiseOR(b), bits)))
 
 
 def policy_mask(policy: Sequence[str], rules: Sequence[tuple[str, str]] = RULES) -> int:
