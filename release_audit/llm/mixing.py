@@ -155,7 +155,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int = 0, bl
               .join(targets.select(F.col("source").alias("s"), "source_size", "target"), F.col("source").eqNullSafe(F.col("s"))).drop("s"))
     placed = stage(placed, f"{folder}/placed")
     slots = fill_slots(draw_slots(targets, seed, block, shard), seed)
-    times = slots.groupBy(F.col("source").alias("s"), "block").agg(F.count(F.lit(1)).alias("times"))
+    # The planner takes the slots for as few as the draws they come from; they are as many as the blocks.
+    times = slots.groupBy(F.col("source").alias("s"), "block").agg(F.count(F.lit(1)).alias("times")).hint("merge")
     end = F.col("start") + F.col("size")
     cut = (placed.filter("size > 0")
            .select("doc_id", "source", "start", end.alias("end"),
