@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, functions as F
 #: Matches are encoded one by one: contractions, letters, digits, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words whose tokens a worker remembers; when there are more, the oldest go.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: First bytes of a match whose prefix table is remembered and appended to.
 STEM = 7
 
