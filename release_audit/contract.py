@@ -95,6 +95,12 @@ class Contract:
     def pii_columns(self) -> list[str]:
         return [c.name for c in self.columns if c.pii]
 
+    @property
+    def unread_pii_columns(self) -> list[str]:
+        """Personal columns that no rule or comparison reads; they need not be stored anywhere."""
+        read = set(self.tracked_fields).union(*(re.findall(r"\w+", r.predicate) for r in self.rules))
+        return [c for c in self.pii_columns if c not in read]
+
     @property
     def public_columns(self) -> list[str]:
         return [c.name for c in self.columns if not c.pii]

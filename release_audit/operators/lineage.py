@@ -45,10 +45,10 @@ def connected_components(nodes: DataFrame, groups: Sequence[str]) -> DataFrame:
         for g in groups:
             mins = (current.filter(F.col(g).isNotNull()).groupBy(g)
                     .agg(F.min("label").alias("group_label")))
-            current = (current.join(mins, g, "left")
-                       .select("node", *groups, "before",
-                               F.least(F.col("label"), F.coalesce(F.col("group_label"), F.col("label")))
-                               .alias("label")))
+            # Nodes in no group of this kind keep their label; in the join they would share one task.
+            current = (current.filter(F.col(g).isNotNull()).join(mins, g)
+                       .select("node", *groups, "before", F.least("label", "group_label").alias("label"))
+                       .unionByName(current.filter(F.col(g).isNull()).select("node", *groups, "before", "label")))
         step = current.select("node", *groups, "label", (F.col("label") < F.col("before")).alias("changed"))
         step = step.checkpoint()
         if step.filter(F.col("changed")).limit(1).count() == 0:

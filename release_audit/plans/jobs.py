@@ -31,6 +31,7 @@ from release_audit.plans.audit import run_audit
 from release_audit.plans.drift import format_findings
 from release_audit.plans.release import Deliveries, ReleaseSet
 from release_audit.session import new_run_dir
+from release_audit.sinks.outputs import write_rows
 from release_audit.sources.lines import header_lines, manifest, with_files
 
 DATASETS = ("loans", "retail")
@@ -176,24 +177,26 @@ def row_status(spark: SparkSession, data_dir: str) -> DataFrame:
         "dataset", "row_id", "has_error", "has_warning", "error_rules", "warning_rules") for ds in DATASETS])
 
 
+def written_rows(rs: ReleaseSet, kind: str) -> DataFrame:
+    """Writes the ``clean`` or ``quarantine`` table of a release in row order and reads it back."""
+    rows = {"clean": clean_rows, "quarantine": quarantine_rows}[kind](rs.status, rs.contract)
+    return rs.deliveries.spark.read.parquet(write_rows(rows, f"{rs.run_dir}/{kind}"))
+
+
 def loans_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rs = current_set(deliveries(spark, data_dir), "loans")
-    return clean_rows(rs.status, rs.contract)
+    return written_rows(current_set(deliveries(spark, data_dir), "loans"), "clean")
 
 
 def loans_quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rs = current_set(deliveries(spark, data_dir), "loans")
-    return quarantine_rows(rs.status, rs.contract)
+    return written_rows(current_set(deliveries(spark, data_dir), "loans"), "quarantine")
 
 
 def retail_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rs = current_set(deliveries(spark, data_dir), "retail")
-    return clean_rows(rs.status, rs.contract)
+    return written_rows(current_set(deliveries(spark, data_dir), "retail"), "clean")
 
 
 def retail_quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rs = current_set(deliveries(spark, data_dir), "retail")
-    return quarantine_rows(rs.status, rs.contract)
+    return written_rows(current_set(deliveries(spark, data_dir), "retail"), "quarantine")
 
 
 def current_split_counts(d: Deliveries) -> DataFrame:
@@ -206,8 +209,14 @@ def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, data_dir: str, max_quarantine_rate: float | None = 0.01,
                  max_flagged_rate: float | None = 0.05) -> DataFrame:
-    return quality_gate_op(current_split_counts(deliveries(spark, data_dir)), max_quarantine_rate,
-                           max_flagged_rate)
+    """Judges the current releases once their clean and quarantine tables are written."""
+    counts = []
+    for dataset in DATASETS:
+        rs = current_set(deliveries(spark, data_dir), dataset)
+        for kind in ("clean", "quarantine"):
+            written_rows(rs, kind)
+        counts.append(split_counts_op(rs.status, dataset))
+    return quality_gate_op(union_all(counts), max_quarantine_rate, max_flagged_rate)
 
 
 def routing_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,10 +238,11 @@ def pii_exposure_check(spark: SparkSession, data_dir: str) -> DataFrame:
     rs = current_set(d, "loans")
     contract = rs.contract
     personal = personal_values(rs.typed, contract.pii_columns)
-    examples = [r.example for r in rule_summary_op(rs.flagged, contract).select("example").collect()]
+    sets = [rs, *(current_set(d, ds) for ds in DATASETS if ds != "loans")]
+    examples = [r.example for x in sets for r in rule_summary_op(x.flagged, x.contract).select("example").collect()]
     return union_all([
-        table_exposure(clean_rows(rs.status, contract), personal, contract.pii_columns, "clean"),
-        table_exposure(quarantine_rows(rs.status, contract), personal, contract.pii_columns, "quarantine"),
+        table_exposure(written_rows(rs, "clean"), personal, contract.pii_columns, "clean"),
+        table_exposure(written_rows(rs, "quarantine"), personal, contract.pii_columns, "quarantine"),
         text_exposure(examples, personal, "examples")])
 
 
@@ -410,9 +420,10 @@ def record_lineage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     eligible = (nodes.filter(F.col("loose_group").isNotNull()).groupBy("loose_group")
                 .agg(((F.count_if(F.col("match_class") == "only_current") > 0)
                       & (F.count_if(F.col("match_class") == "only_previous") > 0)).alias("linked")))
-    nodes = (nodes.join(eligible, "loose_group", "left")
-             .select("node", "key_group",
-                     F.when(F.coalesce(F.col("linked"), F.lit(False)), F.col("loose_group")).alias("loose_group")))
+    # Most records have no loose group; they stay out of the join, where they would all meet in one task.
+    grouped = (nodes.filter(F.col("loose_group").isNotNull()).join(eligible, "loose_group")
+               .select("node", "key_group", F.when(F.col("linked"), F.col("loose_group")).alias("loose_group")))
+    nodes = grouped.unionByName(nodes.filter(F.col("loose_group").isNull()).select("node", "key_group", "loose_group"))
     clusters = cluster_table(connected_components(nodes, ["key_group", "loose_group"]))
     labels = [prev, cur]
     release_of = lambda n: F.element_at(F.array(*[F.lit(x) for x in labels]), node_rank(n) + 1)

@@ -125,7 +125,7 @@ class ReleaseSet:
         parsed a single time: the share counts and every later check, route and
         comparison read the stored columns, and filters of later stages meet the
         table scan instead of being pushed back into the parser. Repair counts are
-        observed during the same write.
+        observed during the same write. Personal columns that no rule reads are not stored.
         """
         typed = self.typed
         if self.observe_repairs:
@@ -136,7 +136,7 @@ class ReleaseSet:
                 self._repair_observation = Observation()
                 wide = wide.observe(self._repair_observation, *aggs)
             typed = wide.select(*self.typed.columns)
-        rows = with_snapshot_key(typed, self.contract.snapshot_key)
+        rows = with_snapshot_key(typed.drop(*self.contract.unread_pii_columns), self.contract.snapshot_key)
         staged = stage(rows, f"{self.run_dir}/typed")
         return with_key_count(staged, by=("dataset", "release"))
 

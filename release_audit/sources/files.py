@@ -10,25 +10,40 @@ split's first line number. A split boundary never cuts a line, so the numbers
 are exact. The lines are then staged as a table, which pins them and cuts
 lineage before anything reads them twice.
 
-Checksums of whole files use the binary-file source, which holds one file in
-one value: files of 2 GB or more cannot be read that way and are reported with
-a NULL digest.
+Checksums come from the same lines, streamed through one digest per file, so a
+file may have any size; its length tells whether the last line ends in a line
+feed. Files are matched by the path Spark reports for them, never by the text of
+a requested path, so blanks, percent signs and accents in names do no harm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from release_audit.operators.checksum import EMPTY_SHA256, checksum_status
 from release_audit.session import stage
 
-MAX_BINARY_BYTES = (1 << 31) - 1
+def file_list(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``file_path, path, length`` of every file at or below the paths; contents are not read.
+
+    Spark's file sources pass over files without any bytes.
+    """
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+            .select(F.col("_metadata.file_path").alias("file_path"), "path", "length"))
 
 
-def file_lines(spark: SparkSession, paths: Sequence[str], stage_path: str | None = None) -> DataFrame:
-    """``file_path, line_no, text`` for every line of the files, line numbers 1-based per file."""
-    raw = (spark.read.text(list(paths))
+def file_lines(spark: SparkSession, paths: Sequence[str], stage_path: str | None = None,
+               line_break: str | None = None) -> DataFrame:
+    """``file_path, line_no, text`` for every line of the files, line numbers 1-based per file.
+
+    Lines end in LF, CRLF or CR, or in ``line_break`` alone if it is given.
+    """
+    options = {"recursiveFileLookup": "true"} | ({"lineSep": line_break} if line_break else {})
+    raw = (spark.read.options(**options).text(list(paths))
            .select(F.col("_metadata.file_path").alias("file_path"),
                    F.col("_metadata.file_block_start").alias("block_start"),
                    F.monotonically_increasing_id().alias("ordinal"),
@@ -40,7 +55,7 @@ def file_lines(spark: SparkSession, paths: Sequence[str], stage_path: str | None
     before = (Window.partitionBy("file_path").orderBy("block_start")
               .rowsBetween(Window.unboundedPreceding, -1))
     splits = splits.withColumn("first_line", F.coalesce(F.sum("lines").over(before), F.lit(0)) + 1)
-    return (raw.join(F.broadcast(splits.select("file_path", "block_start", "first_ordinal", "first_line")),
+    return (raw.join(splits.select("file_path", "block_start", "first_ordinal", "first_line"),
                      ["file_path", "block_start"])
             .select("file_path",
                     (F.col("first_line") + F.col("ordinal") - F.col("first_ordinal")).cast("bigint").alias("line_no"),
@@ -51,26 +66,64 @@ def delivery_tables(spark: SparkSession, paths: Sequence[str], dataset: str, rel
                     stage_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """A manifest (one row per file) and a line table for files of one release.
 
-    File ids are assigned by path order; the file name is the last path segment.
+    File ids are assigned by path order; the file name is the last path segment. A
+    record with an unclosed quote goes on in the next line, which this line-based
+    source cannot read: it stops and names the file.
+    """
+    listed = (file_list(spark, paths)
+              .withColumn("file_id", F.row_number().over(Window.orderBy("path")).cast("bigint")))
+    manifest = listed.select("file_id", F.lit(dataset).alias("dataset"), F.lit(release).alias("release"),
+                             F.substring_index("path", "/", -1).alias("file_name"))
+    quotes = F.length("text") - F.length(F.replace("text", F.lit('"'), F.lit("")))
+    unclosed = F.concat(F.lit("a quoted field spans lines in "), F.col("path"), F.lit(", line "), F.col("line_no").cast("string"))
+    text = F.when(quotes % 2 == 1, F.raise_error(unclosed).cast("string")).otherwise(F.col("text"))
+    lines = file_lines(spark, paths, stage_path).join(listed, "file_path")
+    return manifest, lines.select("file_id", "line_no", text.alias("text"))
+
+
+def _digest_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One digest per file from its lines in order: columns file_path, length, data."""
+    def row(path, length, digest, n):
+        if n < length:
+            digest.update(b"\n")
+        return pa.record_batch([pa.array([path]), pa.array([digest.hexdigest()])], ["file_path", "sha256"])
+
+    path = digest = length = None
+    n = 0
+    for batch in batches:
+        for own, size, data in zip(*(batch.column(i) for i in range(3)), strict=True):
+            own = own.as_py()
+            if own != path:
+                if path is not None:
+                    yield row(path, length, digest, n)
+                path, length, digest, n = own, size.as_py(), hashlib.sha256(), 0
+            else:
+                digest.update(b"\n")
+                n += 1
+            data = data.as_py()
+            digest.update(data)
+            n += len(data)
+    if path is not None:
+        yield row(path, length, digest, n)
+
+
+def file_checksums(spark: SparkSession, paths: Sequence[str], stage_path: str | None = None) -> DataFrame:
+    """``path, length, sha256`` of every whole file at or below the paths, whatever its size."""
+    listed = file_list(spark, paths)
+    lines = file_lines(spark, paths, stage_path, line_break="\n").join(listed, "file_path")
+    digests = (lines.select("file_path", "length", F.col("text").cast("binary").alias("data"), "line_no")
+               .repartition("file_path").sortWithinPartitions("file_path", "line_no")
+               .select("file_path", "length", "data").mapInArrow(_digest_files, "file_path string, sha256 string"))
+    return listed.join(digests, "file_path", "left").select("path", "length", "sha256")
+
+
+def files_against_manifest(manifest: DataFrame, checksums: DataFrame) -> DataFrame:
+    """Size, digest and ok / changed / unlisted for every landed file of a manifest.
+
+    ``manifest`` has ``file_id, dataset, release, file_name, listed_sha256``; ``checksums`` has
+    ``file_id, length, sha256``. A file that Spark does not list has no bytes.
     """
-    ordered = sorted(paths)
-    manifest = spark.createDataFrame(
-        [(i + 1, dataset, release, p.rstrip("/").rsplit("/", 1)[-1], p) for i, p in enumerate(ordered)],
-        "file_id bigint, dataset string, release string, file_name string, path string")
-    lines = file_lines(spark, ordered, stage_path)
-    ids = F.broadcast(manifest.select("file_id", F.col("path").alias("file_path")))
-    # Spark reports paths as URIs; compare on the part after the scheme.
-    norm = lambda c: F.regexp_replace(c, r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?", "")
-    joined = lines.join(ids, norm(lines["file_path"]) == norm(ids["file_path"]))
-    return manifest.drop("path"), joined.select("file_id", "line_no", "text")
-
-
-def file_checksums(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``path, length, sha256`` of whole files; NULL digest for files too large for one value."""
-    files = spark.read.format("binaryFile").load(list(paths))
-    # The length filter is pushed into the listing, so large files are never read.
-    small = (files.filter(F.col("length") <= MAX_BINARY_BYTES)
-             .select("path", "length", F.sha2(F.col("content"), 256).alias("sha256")))
-    large = (files.filter(F.col("length") > MAX_BINARY_BYTES)
-             .select("path", "length", F.lit(None).cast("string").alias("sha256")))
-    return small.unionByName(large)
+    computed = F.coalesce("sha256", F.lit(EMPTY_SHA256))
+    return (manifest.join(checksums, "file_id", "left")
+            .select("file_id", "dataset", "release", "file_name", F.coalesce("length", F.lit(0)).cast("bigint").alias("size_bytes"),
+                    computed.alias("computed_sha256"), "listed_sha256", checksum_status(computed, F.col("listed_sha256")).alias("status")))

@@ -1,9 +1,11 @@
 """Releases read from real CSV files agree with the same releases read from line tables."""
 
+import hashlib
 import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from release_audit.plans.jobs import file_checksum_audit
@@ -46,3 +48,26 @@ def test_files_read_like_line_tables(spark, tiny_dir):
                file_checksum_audit(spark, tiny_dir).filter(F.col("release") == release).collect()}
     assert sums == digests
     assert len(sums) == len(manifest_rows) and listed
+
+
+def test_no_file_is_lost_or_changed(spark, tmp_path):
+    bodies = {"plain.csv": b"a,b\n1,2\n", "with space.csv": b"a,b\n3,4", "p%41.csv": b"a,b\r\n5,6\r\n", "café.csv": b"a,b\n\n\n"}
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body)
+    paths = [str(tmp_path / name) for name in bodies]
+    sums = {os.path.basename(r.path): (r.length, r.sha256) for r in file_checksums(spark, paths).collect()}
+    assert sums == {name: (len(body), hashlib.sha256(body).hexdigest()) for name, body in bodies.items()}
+    manifest, lines = delivery_tables(spark, paths, "d", "r")
+    names = {r.file_id: r.file_name for r in manifest.collect()}
+    assert sorted(names.values()) == sorted(bodies)
+    read = {}
+    for r in sorted(lines.collect(), key=lambda r: r.line_no):
+        read.setdefault(names[r.file_id], []).append(r.text)
+    assert read == {name: body.decode().splitlines() for name, body in bodies.items()}
+
+
+def test_field_with_a_line_break_stops_the_reader(spark, tmp_path):
+    (tmp_path / "split.csv").write_text('a,b\n1,"two\nlines"\n')
+    _, lines = delivery_tables(spark, [str(tmp_path / "split.csv")], "d", "r")
+    with pytest.raises(Exception, match="split.csv, line"):
+        lines.collect()

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from release_audit.contract import ColumnSpec, Contract, RuleSpec
 from release_audit.functions import rules as R
@@ -10,6 +11,7 @@ from release_audit.operators.identity import keyed
 from release_audit.operators.routing import (clean_rows, quality_gate, quarantine_rows, routing_reason_counts,
                                              split_counts)
 from release_audit.operators.rules import evaluate_rules, rule_failures, rule_summary, with_row_status
+from release_audit.plans import jobs
 from release_audit.sinks.outputs import json_safe
 
 CONTRACT = Contract(
@@ -121,3 +123,15 @@ def test_contract_rejects_mistakes():
 def test_json_is_strict():
     doc = json_safe({"a": float("nan"), "b": float("inf"), "c": None, "d": [1.5]})
     assert json.dumps(doc, allow_nan=False) == '{"a": null, "b": null, "c": null, "d": [1.5]}'
+
+
+def test_written_tables_are_complete_ordered_and_free_of_personal_columns(spark, tiny_dir):
+    rs = jobs.current_set(jobs.deliveries(spark, tiny_dir), "loans")
+    written = {kind: jobs.written_rows(rs, kind) for kind in ("clean", "quarantine")}
+    ids = [r.row_id for df in written.values() for r in df.select("row_id").collect()]
+    assert len(ids) == len(set(ids)) == rs.typed.count()
+    stored = [spark.read.parquet(f"{rs.run_dir}/{name}") for name in ("typed", "clean", "quarantine")]
+    assert rs.contract.pii_columns and all(not set(rs.contract.pii_columns) & set(df.columns) for df in stored)
+    ranges = sorted((r.low, r.high) for r in written["clean"].groupBy(F.input_file_name()).agg(
+        F.min("row_id").alias("low"), F.max("row_id").alias("high")).collect())
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
