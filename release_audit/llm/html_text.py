@@ -26,6 +26,8 @@ SKIPPED = frozenset("head title style script noscript template nav header footer
 BOILERPLATE = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
                         "consent disqus footer header menu nav navbar navigation newsletter notice popup promo promotion related "
                         "replies share sharing sidebar social sponsor sponsored subscribe toolbar complementary contentinfo".split())
+#: First words of names that tell how a page is laid out, like "has-sidebar" or "content-sidebar-wrap".
+LAYOUT = frozenset("has no not with without hide content layout".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -34,22 +36,52 @@ REGIONS = frozenset("article main section div td table ul ol dl body".split())
 CONTENT = frozenset(("article", "main"))
 
 
+def names_boilerplate(names: str) -> bool:
+    """Whether one of the names in a class, id or role stands for boilerplate."""
+    for name in names.lower().split():
+        words = name.replace("_", "-").split("-")
+        if not BOILERPLATE.isdisjoint(words) and words[0] not in LAYOUT:
+            return True
+    return False
+
+
 class _Lines(HTMLParser):
-    """Gathers ``(text, tags, region, in article)`` lines from parser events."""
+    """Gathers ``(text, tags, region, in article)`` lines from parser events.
+
+    A name never costs a page its article: an element named like boilerplate stays if it holds
+    the main element or the longest article. Other articles in such elements are comments or teasers.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
-        self.open: list[tuple[str, bool, int]] = []  # element, whether it is left out, region around it
+        self.found: list[tuple[tuple[str, int, int, bool], int]] = []  # line, innermost element around it that is named like boilerplate
+        self.open: list[tuple[str, bool, int, int, int]] = []  # element, whether it is left out; region, named element and article around it
+        self.outer = [0]  # for each named element the one around it; 0 is none
+        self.articles = [[0, 0, False]]  # letters, named element around it, whether it is the main element
+        self.named = self.article = 0
         self.parts: list[str] = []
         self.tags = self.region = self.regions = self.content = self.skipped = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, self.region, self.content > 0))
+            self.found.append(((text, self.tags, self.region, self.content > 0), self.named))
+            self.articles[self.article][0] += len(text)
         self.parts, self.tags = [], 0
 
+    def lines(self) -> list[tuple[str, int, int, bool]]:
+        """All lines but those in elements that their names rule out."""
+        kept = {0}
+        longest = max((letters for letters, *_ in self.articles[1:]), default=0)
+        for letters, named, main in self.articles[1:]:
+            while letters and (main or letters == longest) and named not in kept:
+                kept.add(named)
+                named = self.outer[named]
+        stays = [True]
+        for k, outer in enumerate(self.outer[1:], 1):
+            stays.append(k in kept and stays[outer])
+        return [line for line, named in self.found if stays[named]]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":  # a head that was never closed ends here
             while self.open:
@@ -59,9 +91,14 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
-        named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        skip = tag in SKIPPED or bool(named) and tag not in ("body", "html") and not BOILERPLATE.isdisjoint(named.replace("-", " ").replace("_", " ").split())
-        self.open.append((tag, skip, self.region))
+        skip = tag in SKIPPED
+        self.open.append((tag, skip, self.region, self.named, self.article))
+        if tag in CONTENT:
+            self.articles.append([0, self.named, tag == "main"])
+            self.article = len(self.articles) - 1
+        elif tag not in ("body", "html") and names_boilerplate(" ".join(v for k, v in attrs if k in ("class", "id", "role") and v)):
+            self.outer.append(self.named)
+            self.named = len(self.outer) - 1
         self.skipped += skip
         self.content += tag in CONTENT
         if tag in REGIONS and (not self.content or tag in CONTENT and self.content == 1):
@@ -69,7 +106,7 @@ class _Lines(HTMLParser):
             self.region = self.regions
 
     def _close(self) -> str:
-        tag, skip, self.region = self.open.pop()
+        tag, skip, self.region, self.named, self.article = self.open.pop()
         self.skipped -= skip
         self.content -= tag in CONTENT
         return tag
@@ -105,7 +142,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = page.lines
+    lines = page.lines()
     if any(inside for *_, inside in lines):  # the page says where its content is
         lines = [x for x in lines if x[3]]
     if not lines:

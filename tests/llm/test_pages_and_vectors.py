@@ -28,6 +28,15 @@ def test_main_text(spark):
     assert got[2].text == got[3].text == "" and got[4].n_chars == 249999 and got[1].n_chars == len(got[1].text)
 
 
+def test_names_do_not_cost_a_page_its_article():
+    story = "<h1>Title</h1><p>" + "A story goes on. " * 9 + "</p>"
+    text = "Title " + ("A story goes on. " * 9).strip()
+    for page in ('<div class="content-sidebar-wrap"><main>{}</main></div>', '<article class="post no-comments">{}</article>', '<div class="has-sidebar"><div>{}</div></div>',
+                 '<div id="social"><div class="banner"><article>{}</article></div><div class="share">Tell everybody you know</div></div>',
+                 '<article class="related">{}</article><div id="comments"><article class="comment">I disagree.</article></div>'):
+        assert html_text.main_text("<body>" + page.format(story)) == text, page
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = ["<p>ä</p>" * 9, "", None, "x" * 1000, "<p>ä</p>" * 9, "WARC/1.1\r\n\r\nContent-Length: 5\r\n\r\n", "x" * 1000, "x" * 1000]
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://a b/{i}", h) for i, h in enumerate(html)], "page_id bigint, url string, html string")
