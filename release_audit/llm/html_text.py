@@ -7,11 +7,13 @@ the remaining lines are smoothed with a Gaussian, so that a short line among lon
 counts as text and a lone sentence among links does not; lines above a threshold, the
 standard deviation of the ratios, mark the regions of the page that hold its content
 (after Weninger et al., "CETR: Content Extraction via Tag Ratios"). A region is kept or
-dropped whole, so a short paragraph stays with its article.
+dropped whole, so a short paragraph stays with its article. Lists, tables and short blocks
+that belong to a region with content stay as well, unless they are mostly links.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -46,7 +48,7 @@ def names_boilerplate(names: str) -> bool:
 
 
 class _Lines(HTMLParser):
-    """Gathers ``(text, tags, region, in article)`` lines from parser events.
+    """Gathers ``(text, tags, region, in article, letters in links)`` lines from parser events.
 
     A name never costs a page its article: an element named like boilerplate stays if it holds
     the main element or the longest article. Other articles in such elements are comments or teasers.
@@ -54,22 +56,24 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[tuple[str, int, int, bool], int]] = []  # line, innermost element around it that is named like boilerplate
+        self.found: list[tuple[tuple[str, int, int, bool, int], int]] = []  # line, innermost element around it that is named like boilerplate
         self.open: list[tuple[str, bool, int, int, int]] = []  # element, whether it is left out; region, named element and article around it
         self.outer = [0]  # for each named element the one around it; 0 is none
         self.articles = [[0, 0, False]]  # letters, named element around it, whether it is the main element
-        self.named = self.article = 0
+        self.around = [-1]  # for each region the one around it
+        self.pages = {0}  # regions that are the whole page
+        self.named = self.article = self.links = self.linked = 0
         self.parts: list[str] = []
         self.tags = self.region = self.regions = self.content = self.skipped = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.found.append(((text, self.tags, self.region, self.content > 0), self.named))
+            self.found.append(((text, self.tags, self.region, self.content > 0, self.linked), self.named))
             self.articles[self.article][0] += len(text)
-        self.parts, self.tags = [], 0
+        self.parts, self.tags, self.linked = [], 0, 0
 
-    def lines(self) -> list[tuple[str, int, int, bool]]:
+    def lines(self) -> list[tuple[str, int, int, bool, int]]:
         """All lines but those in elements that their names rule out."""
         kept = {0}
         longest = max((letters for letters, *_ in self.articles[1:]), default=0)
@@ -100,14 +104,19 @@ class _Lines(HTMLParser):
             self.outer.append(self.named)
             self.named = len(self.outer) - 1
         self.skipped += skip
+        self.links += tag == "a"
         self.content += tag in CONTENT
         if tag in REGIONS and (not self.content or tag in CONTENT and self.content == 1):
             self.regions += 1
+            self.around.append(self.region)
             self.region = self.regions
+            if tag == "body":
+                self.pages.add(self.region)
 
     def _close(self) -> str:
         tag, skip, self.region, self.named, self.article = self.open.pop()
         self.skipped -= skip
+        self.links -= tag == "a"
         self.content -= tag in CONTENT
         return tag
 
@@ -127,6 +136,8 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.skipped:
             self.parts.append(data)
+            if self.links:
+                self.linked += len(data.strip())
 
 
 def smooth(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -136,6 +147,46 @@ def smooth(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return np.convolve(np.pad(ratios, reach, mode="edge"), kernel / kernel.sum(), mode="valid")
 
 
+def with_blocks(lines: list[tuple[str, int, int, bool, int]], content: set[int], around: list[int], pages: set[int]) -> set[int]:
+    """Adds to the regions with content the lists, tables and short blocks that belong to them.
+
+    A block belongs to the nearest region around it that has content. It stays if that region's
+    own lines are content, or if it stands between content lines. A title or short line right
+    above a block with content stays too. What is mostly links goes.
+    """
+    first: dict[int, int] = {}  # first and last content line in each region, with all regions inside it
+    last: dict[int, int] = {}
+    spans: dict[int, list[int]] = {}  # first line, last line, letters and letters in links, likewise
+    lone: dict[int, int] = defaultdict(int)  # letters outside links less those in links, of a region's own lines
+    for k, (text, _, region, _, linked) in enumerate(lines):
+        own = region
+        lone[own] += len(text) - 2 * linked
+        while region >= 0:
+            if own in content:
+                first.setdefault(region, k)
+                last[region] = k
+            span = spans.setdefault(region, [k, k, 0, 0])
+            span[1:] = k, span[2] + len(text), span[3] + linked
+            region = around[region]
+    out = set(content)
+    for region in {line[2] for line in lines} - content:
+        if region in first:
+            if region not in pages and lone[region] >= 0:
+                out.add(region)
+            continue
+        block = region
+        while around[block] >= 0 and around[block] not in first:
+            block = around[block]
+        parent = around[block]
+        if parent < 0:
+            continue
+        start, end, letters, linked = spans[block]
+        inside = parent in content and parent not in pages or first[parent] < start and end < last[parent]
+        if inside and 2 * linked <= letters:
+            out.add(region)
+    return out
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page: blocks in page order, joined by one blank; empty if there is none."""
     page = _Lines()
@@ -143,7 +194,7 @@ def main_text(html: str | None) -> str:
     page.close()
     page.end_line()
     lines = page.lines()
-    if any(inside for *_, inside in lines):  # the page says where its content is
+    if any(x[3] for x in lines):  # the page says where its content is
         lines = [x for x in lines if x[3]]
     if not lines:
         return ""
@@ -151,10 +202,11 @@ def main_text(html: str | None) -> str:
     ratios = size / np.array([max(tags, 1) for _, tags, *_ in lines])
     smoothed = smooth(ratios)
     # A region is worth what its typical letter is: a line of links is not lifted by its neighbours.
-    region = np.unique([x[2] for x in lines], return_inverse=True)[1]
+    names, region = np.unique([x[2] for x in lines], return_inverse=True)
     worth = np.bincount(region, size * np.minimum(ratios, smoothed)) / np.bincount(region, size)
-    content = worth >= min(smoothed.std(), worth.max())
-    return " ".join(text for (text, *_), own in zip(lines, region, strict=True) if content[own])
+    content = set(names[worth >= min(smoothed.std(), worth.max())].tolist())
+    content = with_blocks(lines, content, page.around, page.pages)
+    return " ".join(x[0] for x in lines if x[2] in content)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -37,6 +37,18 @@ def test_names_do_not_cost_a_page_its_article():
         assert html_text.main_text("<body>" + page.format(story)) == text, page
 
 
+def test_lists_and_tables_stay_with_their_text():
+    long = ("A story goes on. " * 18).strip()
+    menu = "<ul><li><a href=1>Home page</a></li><li><a href=2>All the news</a></li></ul>"
+    inner = ("<p>{0}</p><p>{0}</p><ul><li>First item</li><li>Second one</li><li>Third item</li></ul><table><tr><td><a href=3>Row</a></td><td>12 boats</td></tr></table>"
+             "<p>{0}</p>").format(long)
+    text = f"{long} {long} First item Second one Third item Row 12 boats {long}"
+    assert html_text.main_text(f"<body>{menu}<div>{inner}{menu}</div>{menu}</body>") == text
+    blocks = f"<div><div>{long}</div><div>He left.</div><div>{long}</div></div>"
+    assert html_text.main_text(f"<body>{menu}{blocks}{menu}<div>Terms</div></body>") == f"{long} He left. {long}"
+    assert html_text.main_text(f"<body>{menu}<div><h1>Boats</h1><div>{long}</div></div>{menu}</body>") == f"Boats {long}"
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = ["<p>ä</p>" * 9, "", None, "x" * 1000, "<p>ä</p>" * 9, "WARC/1.1\r\n\r\nContent-Length: 5\r\n\r\n", "x" * 1000, "x" * 1000]
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://a b/{i}", h) for i, h in enumerate(html)], "page_id bigint, url string, html string")
