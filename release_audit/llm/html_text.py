@@ -187,6 +187,27 @@ def with_blocks(lines: list[tuple[str, int, int, bool, int]], content: set[int],
     return out
 
 
+def article_leads(lines: list[tuple[str, int, int, bool, int]], around: list[int], pages: set[int]) -> bool:
+    """Whether the longest article or main element has at least as much text outside links as any block elsewhere."""
+    inside: dict[int, int] = defaultdict(int)
+    own: dict[int, int] = defaultdict(int)  # text outside articles in a region's own lines
+    whole: dict[int, int] = defaultdict(int)  # and with all regions inside it
+    holders = set(pages)  # of regions around an article only their own lines are rivals to it
+    for text, _, region, marked, linked in lines:
+        if not marked:
+            own[region] += len(text) - linked
+        else:
+            inside[region] += len(text) - linked
+        while region >= 0:
+            if marked:
+                holders.add(region)
+            else:
+                whole[region] += len(text) - linked
+            region = around[region]
+    rivals = [own[region] if region in holders else n for region, n in whole.items()]
+    return bool(inside) and max(inside.values()) >= max(rivals, default=0)
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page: blocks in page order, joined by one blank; empty if there is none."""
     page = _Lines()
@@ -194,7 +215,7 @@ def main_text(html: str | None) -> str:
     page.close()
     page.end_line()
     lines = page.lines()
-    if any(x[3] for x in lines):  # the page says where its content is
+    if article_leads(lines, page.around, page.pages):  # the page says where its content is
         lines = [x for x in lines if x[3]]
     if not lines:
         return ""

@@ -49,6 +49,14 @@ def test_lists_and_tables_stay_with_their_text():
     assert html_text.main_text(f"<body>{menu}<div><h1>Boats</h1><div>{long}</div></div>{menu}</body>") == f"Boats {long}"
 
 
+def test_teasers_do_not_replace_the_story():
+    long = ("A story goes on. " * 18).strip()
+    cards = '<article class="card"><a href=1>Boats are back</a></article><article class="card"><a href=2>Rain</a><p>More soon.</p></article>'
+    for story in (f'<div class="post-body"><p>{long}</p><p>{long}</p></div>', f"<div><div>{long}</div><div>{long}</div></div>", f"<p>{long}</p><p>{long}</p>"):
+        assert html_text.main_text(f"<body>{story}{cards}</body>") == f"{long} {long}", story
+    assert html_text.main_text(f"<body><div>A short word before.</div><article>{long}</article></body>") == long
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = ["<p>ä</p>" * 9, "", None, "x" * 1000, "<p>ä</p>" * 9, "WARC/1.1\r\n\r\nContent-Length: 5\r\n\r\n", "x" * 1000, "x" * 1000]
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://a b/{i}", h) for i, h in enumerate(html)], "page_id bigint, url string, html string")
