@@ -66,9 +66,11 @@ def place_documents(sizes: DataFrame, buckets: int) -> DataFrame:
 
     The stream runs through hash buckets of documents. Sizes are summed by bucket first, so
     the running sum of a source that holds most documents is spread over all its buckets.
+    Documents without an id are dealt by their text's ``digest``; ``row`` only orders equal ones.
     """
-    rows = sizes.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)))
-    inside = Window.partitionBy("source", "bucket").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    dealt = F.when(F.col("doc_id").isNull(), F.xxhash64("digest")).otherwise(F.xxhash64("doc_id"))
+    rows = sizes.withColumn("bucket", F.pmod(dealt, F.lit(buckets)))
+    inside = Window.partitionBy("source", "bucket").orderBy("doc_id", "size", "digest", "row").rowsBetween(Window.unboundedPreceding, -1)
     along = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (rows.groupBy("source", "bucket").agg(F.sum("size").alias("n"))
                .select(F.col("source").alias("s"), F.col("bucket").alias("b"), F.coalesce(F.sum("n").over(along), F.lit(0)).alias("offset")))
@@ -139,16 +141,22 @@ def fill_slots(drawn: DataFrame, seed: int = 0) -> DataFrame:
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int = 0, block: int = BLOCK, shard: int = SHARD) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Plans a mix of ``docs`` (``doc_id, source, text``): documents, taken pieces and slots.
 
-    - documents: ``doc_id, source, size, start, source_size, target``
-    - pieces: ``doc_id, source, start, first, n, times``: ``n`` words from word ``first`` of a
-      document, which the mix takes ``times`` times
+    - documents: ``row, doc_id, source, size, digest, start, source_size, target``
+    - pieces: ``row, doc_id, source, start, first, n, times``: ``n`` words from word ``first`` of
+      a document, which the mix takes ``times`` times
     - slots: ``shard, slot, source, block``: the shards' contents in order
 
-    A document without words takes no part. Rows without an id are documents like any other.
+    A document without words takes no part. Rows without an id are documents like any other, and
+    so are rows that share one: ``row`` tells them apart.
     """
+    return _mix_rows(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "text"), weights, seed, block, shard)
+
+
+def _mix_rows(docs: DataFrame, weights: Sequence[float], seed: int, block: int = BLOCK, shard: int = SHARD) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``mix`` for documents that have their ``row`` number."""
     spark = docs.sparkSession
     folder = new_run_dir(spark, "mix")
-    sizes = stage(docs.select("doc_id", "source", word_count().alias("size")), f"{folder}/sizes")
+    sizes = stage(docs.select("row", "doc_id", "source", word_count().alias("size"), F.xxhash64("text").alias("digest")), f"{folder}/sizes")
     targets = stage(source_targets(sizes, weights), f"{folder}/targets")
     buckets = max(16, math.ceil(sizes.count() / 4096))
     placed = (place_documents(sizes, buckets)
@@ -159,11 +167,11 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int = 0, bl
     times = slots.groupBy(F.col("source").alias("s"), "block").agg(F.count(F.lit(1)).alias("times")).hint("merge")
     end = F.col("start") + F.col("size")
     cut = (placed.filter("size > 0")
-           .select("doc_id", "source", "start", end.alias("end"),
+           .select("row", "doc_id", "source", "start", end.alias("end"),
                    F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block))).alias("at")))
     first = F.greatest("start", F.col("at") * block)
     pieces = (cut.join(times, F.col("source").eqNullSafe(F.col("s")) & (F.col("at") == F.col("block")))
-              .select("doc_id", "source", "start", (first - F.col("start")).alias("first"),
+              .select("row", "doc_id", "source", "start", (first - F.col("start")).alias("first"),
                       (F.least("end", (F.col("at") + 1) * block) - first).alias("n"), "times"))
     return placed, pieces, slots
 
@@ -176,10 +184,11 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed:
     whole text keeps its white space; the words of others are joined by one blank.
     """
     names = docs.columns
-    _, pieces, _ = mix(docs.select("doc_id", "source", "text"), weights, seed)
-    taken = (pieces.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"))
-             .agg(F.array_sort(F.collect_list(F.struct("first", "n", "times"))).alias("_pieces")))
-    rows = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")))
+    # Row numbers hold only for one reading of the documents, so they are written with them.
+    numbered = stage(docs.withColumn("_row", F.monotonically_increasing_id()), new_run_dir(docs.sparkSession, "numbered"))
+    _, pieces, _ = _mix_rows(numbered.select(F.col("_row").alias("row"), "doc_id", "source", "text"), weights, seed)
+    taken = pieces.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("first", "n", "times"))).alias("_pieces")).withColumnRenamed("row", "_taken_row")
+    rows = numbered.join(taken, F.col("_row") == F.col("_taken_row"))
     words = F.split(F.btrim("text", F.lit(SPACES)), WORDS_APART)
     rows = rows.select(*[F.col(f"`{c}`") for c in names], "_pieces", words.alias("_words"),
                        F.explode(F.expr("sequence(1, CAST(array_max(transform(_pieces, p -> p.times)) AS int))")).alias("_time"))
@@ -198,6 +207,6 @@ def document_mix(spark, sf_dir: str) -> DataFrame:
     """Every document with its size, its source's size and target, and the number of its words in the mix."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "source", "text")
     placed, pieces, _ = mix(docs)
-    taken = pieces.groupBy(F.col("doc_id").alias("d")).agg(F.sum(F.col("n") * F.col("times")).alias("taken"))
-    return (placed.join(taken, F.col("doc_id") == F.col("d"), "left")
+    taken = pieces.groupBy(F.col("row").alias("r")).agg(F.sum(F.col("n") * F.col("times")).alias("taken"))
+    return (placed.join(taken, F.col("row") == F.col("r"), "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"), "source"))

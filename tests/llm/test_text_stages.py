@@ -153,6 +153,16 @@ def test_mix_follows_weights(docs, texts):
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, mixing.mixed_documents(docs).collect()), key=repr)
 
 
+def test_documents_without_an_id_of_their_own_are_mixed_one_by_one(spark, tmp_path):
+    words = {k: [f"w{k}x{i}" for i in range(mixing.BLOCK)] for k in range(12)}
+    rows = [(None if k % 3 else 7, " ".join(w), "a") for k, w in words.items()]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").repartition(3)
+    mixed = [r.text.split() for r in mixing.mixed_documents(docs).collect()]
+    assert sorted(mixed) == sorted(words.values())
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert [r.taken for r in mixing.document_mix(spark, str(tmp_path)).collect()] == [mixing.BLOCK] * 12
+
+
 def test_tokens_equal_those_of_the_public_library(docs, texts):
     ranks = bpe.read_ranks()
     library = tiktoken.Encoding("test", pat_str=bpe.PATTERN, mergeable_ranks=bpe.Vocabulary(ranks).rank, special_tokens={})
