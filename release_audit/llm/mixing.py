@@ -1,6 +1,6 @@
 """Mixing sources to target weights out of fixed-length blocks of words.
 
-The words of each source form one stream, cut into blocks of ``BLOCK`` words. The mix is a
+The words of each source form one stream, cut evenly into blocks of at most ``BLOCK`` words. The mix is a
 number of output shards made of slots, one block each. How many slots of a shard a source
 gets is drawn multinomially; a source's slots are numbered through all shards, and slot j
 takes block ``p(j mod blocks)``, where p is a pseudorandom permutation of the source's block
@@ -98,6 +98,11 @@ def permuted(j: np.ndarray, n: int, seed: int) -> np.ndarray:
     return x.astype(np.int64)
 
 
+def block_count(size, block: int):
+    """Blocks of a source: at least eight where that leaves them an eighth of ``block`` words, so that small sources follow their targets."""
+    return F.greatest(F.ceil(size / block), F.least(F.lit(8), F.floor(size / max(1, block // 8))), F.lit(1)).cast("bigint")
+
+
 def draw_slots(targets: DataFrame, seed: int = 0, block: int = BLOCK, shard: int = SHARD, most: float = MOST) -> DataFrame:
     """``shard, source, first, n, blocks, number``: how many slots each shard gives a source, and the first one's number.
 
@@ -106,8 +111,9 @@ def draw_slots(targets: DataFrame, seed: int = 0, block: int = BLOCK, shard: int
     """
     total = F.sum("slots").over(Window.partitionBy())
     rows = (targets.filter("source_size > 0")
-            .withColumn("blocks", F.ceil(F.col("source_size") / block))
-            .withColumn("slots", F.least(F.round(F.col("target") / block), F.col("blocks") * F.lit(int(most))).cast("bigint"))
+            .withColumn("blocks", block_count(F.col("source_size"), block))
+            .withColumn("slots", F.least(F.greatest(F.round(F.col("target") * F.col("blocks") / F.col("source_size")), F.lit(1)),
+                                         F.col("blocks") * F.lit(int(most))).cast("bigint"))
             .withColumn("shards", F.ceil(total / shard))
             .withColumn("number", F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull()))
             .select("source", "blocks", "slots", "shards", "number"))
@@ -166,13 +172,21 @@ def _mix_rows(docs: DataFrame, weights: Sequence[float], seed: int, block: int =
     # The planner takes the slots for as few as the draws they come from; they are as many as the blocks.
     times = slots.groupBy(F.col("source").alias("s"), "block").agg(F.count(F.lit(1)).alias("times")).hint("merge")
     end = F.col("start") + F.col("size")
-    cut = (placed.filter("size > 0")
-           .select("row", "doc_id", "source", "start", end.alias("end"),
-                   F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block))).alias("at")))
-    first = F.greatest("start", F.col("at") * block)
+    # The first ``longer`` blocks of a source have one word more than the others.
+    cut = (placed.filter("size > 0").withColumn("blocks", block_count(F.col("source_size"), block))
+           .withColumn("words", F.expr("source_size div blocks")).withColumn("longer", F.expr("source_size % blocks")))
+
+    def holder(word: str) -> str:
+        return f"IF({word} < longer * (words + 1), {word} div (words + 1), longer + ({word} - longer * (words + 1)) div words)"
+
+    cut = cut.select("row", "doc_id", "source", "start", end.alias("end"), "words", "longer",
+                     F.explode(F.expr(f"sequence({holder('start')}, {holder('(start + size - 1)')})")).alias("at"))
+    begin = F.expr("at * words + least(at, longer)")
+    stop = F.expr("(at + 1) * words + least(at + 1, longer)")
+    first = F.greatest("start", begin)
     pieces = (cut.join(times, F.col("source").eqNullSafe(F.col("s")) & (F.col("at") == F.col("block")))
               .select("row", "doc_id", "source", "start", (first - F.col("start")).alias("first"),
-                      (F.least("end", (F.col("at") + 1) * block) - first).alias("n"), "times"))
+                      (F.least("end", stop) - first).alias("n"), "times"))
     return placed, pieces, slots
 
 

@@ -163,6 +163,17 @@ def test_documents_without_an_id_of_their_own_are_mixed_one_by_one(spark, tmp_pa
     assert [r.taken for r in mixing.document_mix(spark, str(tmp_path)).collect()] == [mixing.BLOCK] * 12
 
 
+def test_small_sources_follow_their_targets(spark):
+    sizes = {"a": 20, "b": 129, "c": 5000, "d": 1}
+    docs = spark.createDataFrame([(i, " ".join(["w"] * n), s) for i, (s, n) in enumerate(sizes.items())], "doc_id bigint, text string, source string")
+    placed, pieces, _ = mixing.mix(docs, weights=(5, 5, 1, 5))
+    taken = collections.Counter()
+    for p in pieces.collect():
+        taken[p.source] += p.n * p.times
+    for r in placed.collect():
+        assert abs(taken[r.source] - r.target) <= (64 if r.source == "c" else 0), r
+
+
 def test_tokens_equal_those_of_the_public_library(docs, texts):
     ranks = bpe.read_ranks()
     library = tiktoken.Encoding("test", pat_str=bpe.PATTERN, mergeable_ranks=bpe.Vocabulary(ranks).rank, special_tokens={})
