@@ -10,23 +10,21 @@ split's first line number. A split boundary never cuts a line, so the numbers
 are exact. The lines are then staged as a table, which pins them and cuts
 lineage before anything reads them twice.
 
-Checksums come from the same lines, streamed through one digest per file, so a
-file may have any size; its length tells whether the last line ends in a line
-feed. Files are matched by the path Spark reports for them, never by the text of
-a requested path, so blanks, percent signs and accents in names do no harm.
+Files are matched by the path Spark reports for them, never by the text of a
+requested path, so blanks, percent signs and accents in names do no harm. Files
+whose records span lines are read by ``sources.records``.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from release_audit.operators.checksum import EMPTY_SHA256, checksum_status
 from release_audit.session import stage
 
+
 def file_list(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """``file_path, path, length`` of every file at or below the paths; contents are not read.
 
@@ -36,14 +34,12 @@ def file_list(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             .select(F.col("_metadata.file_path").alias("file_path"), "path", "length"))
 
 
-def file_lines(spark: SparkSession, paths: Sequence[str], stage_path: str | None = None,
-               line_break: str | None = None) -> DataFrame:
+def file_lines(spark: SparkSession, paths: Sequence[str], stage_path: str | None = None) -> DataFrame:
     """``file_path, line_no, text`` for every line of the files, line numbers 1-based per file.
 
-    Lines end in LF, CRLF or CR, or in ``line_break`` alone if it is given.
+    Lines end in LF, CRLF or CR.
     """
-    options = {"recursiveFileLookup": "true"} | ({"lineSep": line_break} if line_break else {})
-    raw = (spark.read.options(**options).text(list(paths))
+    raw = (spark.read.option("recursiveFileLookup", "true").text(list(paths))
            .select(F.col("_metadata.file_path").alias("file_path"),
                    F.col("_metadata.file_block_start").alias("block_start"),
                    F.monotonically_increasing_id().alias("ordinal"),
@@ -81,47 +77,11 @@ def delivery_tables(spark: SparkSession, paths: Sequence[str], dataset: str, rel
     return manifest, lines.select("file_id", "line_no", text.alias("text"))
 
 
-def _digest_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One digest per file from its lines in order: columns file_path, length, data."""
-    def row(path, length, digest, n):
-        if n < length:
-            digest.update(b"\n")
-        return pa.record_batch([pa.array([path]), pa.array([digest.hexdigest()])], ["file_path", "sha256"])
-
-    path = digest = length = None
-    n = 0
-    for batch in batches:
-        for own, size, data in zip(*(batch.column(i) for i in range(3)), strict=True):
-            own = own.as_py()
-            if own != path:
-                if path is not None:
-                    yield row(path, length, digest, n)
-                path, length, digest, n = own, size.as_py(), hashlib.sha256(), 0
-            else:
-                digest.update(b"\n")
-                n += 1
-            data = data.as_py()
-            digest.update(data)
-            n += len(data)
-    if path is not None:
-        yield row(path, length, digest, n)
-
-
-def file_checksums(spark: SparkSession, paths: Sequence[str], stage_path: str | None = None) -> DataFrame:
-    """``path, length, sha256`` of every whole file at or below the paths, whatever its size."""
-    listed = file_list(spark, paths)
-    lines = file_lines(spark, paths, stage_path, line_break="\n").join(listed, "file_path")
-    digests = (lines.select("file_path", "length", F.col("text").cast("binary").alias("data"), "line_no")
-               .repartition("file_path").sortWithinPartitions("file_path", "line_no")
-               .select("file_path", "length", "data").mapInArrow(_digest_files, "file_path string, sha256 string"))
-    return listed.join(digests, "file_path", "left").select("path", "length", "sha256")
-
-
 def files_against_manifest(manifest: DataFrame, checksums: DataFrame) -> DataFrame:
     """Size, digest and ok / changed / unlisted for every landed file of a manifest.
 
     ``manifest`` has ``file_id, dataset, release, file_name, listed_sha256``; ``checksums`` has
-    ``file_id, length, sha256``. A file that Spark does not list has no bytes.
+    ``file_id, length, sha256``. A file that did not land has no bytes.
     """
     computed = F.coalesce("sha256", F.lit(EMPTY_SHA256))
     return (manifest.join(checksums, "file_id", "left")

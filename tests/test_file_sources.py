@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from release_audit.plans.jobs import file_checksum_audit
 from release_audit.plans.release import Deliveries
-from release_audit.sources.files import delivery_tables, file_checksums
+from release_audit.sources.files import delivery_tables
+from release_audit.sources.landed import file_checksums
 
 
 def write_release_files(data_dir, dataset, table, release, folder):
