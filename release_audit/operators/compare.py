@@ -11,6 +11,7 @@ classification, so a run shuffles each side once for matching.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -138,11 +139,28 @@ def changed_records(pairs: DataFrame, fields: Sequence[str]) -> Column:
 
 # ---- probable revisions ------------------------------------------------------
 
-def _unmatched(matching: DataFrame, cls: str, prefix: str, columns: Sequence[str], id_col: str) -> DataFrame:
+def unmatched(matching: DataFrame, cls: str, prefix: str, columns: Sequence[str], id_col: str) -> DataFrame:
     return (matching.filter(F.col("match_class") == cls)
             .select(F.col(id_col).alias("row_id"), *[F.col(f"{prefix}{c}").alias(c) for c in columns]))
 
 
+def loose_key_stats(records: DataFrame, loose_key: Sequence[str], others: Sequence[str]) -> DataFrame:
+    """One row per complete loose key: ``matches``, and of each other field its least and greatest value and how many are NULL or not."""
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in loose_key])
+    return records.filter(complete).groupBy(*loose_key).agg(F.count(F.lit(1)).alias("matches"), *[
+        agg for c in others for agg in (
+            F.min(c).alias(f"min__{c}"), F.max(c).alias(f"max__{c}"),
+            F.count_if(F.col(c).isNull()).alias(f"nulls__{c}"),
+            F.count(c).alias(f"values__{c}"))])
+
+
+def differs_from_any(column: str) -> Column:
+    """Whether a row's value differs from that of some record behind the ``loose_key_stats`` joined to it."""
+    v = F.col(column)
+    return (F.when(v.isNull(), F.col(f"values__{column}") > 0)
+            .otherwise((F.col(f"nulls__{column}") > 0) | (F.col(f"min__{column}") != v) | (F.col(f"max__{column}") != v)))
+
+
 def probable_revisions(matching: DataFrame, key: Sequence[str], loose_key: Sequence[str]) -> DataFrame:
     """One row: added records equal to some removed record on the loose key, and per other key field
     how many of them differ from at least one such candidate. Records are never merged.
@@ -160,25 +178,11 @@ def probable_revisions(matching: DataFrame, key: Sequence[str], loose_key: Seque
     if not loose_key or not others:
         return spark.createDataFrame([(0,) + (0,) * len(others)],
                                      ", ".join(f"{c} bigint" for c in out_cols))
-    added = _unmatched(matching, "only_current", "c_", key, "current_row_id")
-    removed = _unmatched(matching, "only_previous", "p_", key, "previous_row_id")
-    not_null = F.lit(True)
-    for c in loose_key:
-        not_null = not_null & F.col(c).isNotNull()
-    stats = (removed.filter(not_null).groupBy(*loose_key).agg(*[
-        agg for c in others for agg in (
-            F.min(c).alias(f"min__{c}"), F.max(c).alias(f"max__{c}"),
-            F.count_if(F.col(c).isNull()).alias(f"nulls__{c}"),
-            F.count(c).alias(f"values__{c}"))]))
-    joined = added.filter(not_null).join(stats, list(loose_key))
-
-    def differs_any(c: str) -> Column:
-        v = F.col(c)
-        return (F.when(v.isNull(), F.col(f"values__{c}") > 0)
-                .otherwise((F.col(f"nulls__{c}") > 0) | (F.col(f"min__{c}") != v) | (F.col(f"max__{c}") != v)))
-
+    added = unmatched(matching, "only_current", "c_", key, "current_row_id")
+    removed = unmatched(matching, "only_previous", "p_", key, "previous_row_id")
+    joined = added.join(loose_key_stats(removed, loose_key, others), list(loose_key))
     return joined.agg(F.count(F.lit(1)).cast("bigint").alias("revisions"),
-                      *[F.count_if(differs_any(c)).cast("bigint").alias(f"{c}_changed") for c in others])
+                      *[F.count_if(differs_from_any(c)).cast("bigint").alias(f"{c}_changed") for c in others])
 
 
 def revision_candidates(matching: DataFrame, key: Sequence[str], loose_key: Sequence[str]) -> DataFrame:
@@ -188,8 +192,8 @@ def revision_candidates(matching: DataFrame, key: Sequence[str], loose_key: Sequ
     equi-join on the loose key (NULL parts never match), never a cross product.
     """
     others = [c for c in key if c not in loose_key]
-    added = _unmatched(matching, "only_current", "c_", key, "current_row_id")
-    removed = _unmatched(matching, "only_previous", "p_", key, "previous_row_id")
+    added = unmatched(matching, "only_current", "c_", key, "current_row_id")
+    removed = unmatched(matching, "only_previous", "p_", key, "previous_row_id")
     a = added.select(F.col("row_id").alias("current_row_id"),
                      *[F.col(c).alias(f"a__{c}") for c in key])
     r = removed.select(F.col("row_id").alias("previous_row_id"),

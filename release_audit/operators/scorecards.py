@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, functions as F
 
 from release_audit.contract import Contract
+from release_audit.operators.compare import any_changed
 from release_audit.operators.rules import flag_name
 
 
@@ -26,6 +27,18 @@ def quality_scorecard(status: DataFrame, group: str) -> DataFrame:
                          rate("quarantined").alias("quarantine_rate"), rate("flagged").alias("flagged_rate"))
 
 
+def change_scorecard(pairs: DataFrame, group: str, fields: Sequence[str], expected: Sequence[str] = ()) -> DataFrame:
+    """Per current value of ``group`` (NULL its own group): matched records, those changed, those rewritten, and both rates.
+
+    A record is changed if any of ``fields`` differs between the releases, and rewritten if one
+    differs that is not ``expected`` to. Groups are combined before the shuffle.
+    """
+    fixed = [f for f in fields if f not in expected]
+    counts = pairs.groupBy(F.col(f"c_{group}").alias(group)).agg(
+        F.count(F.lit(1)).alias("matched"), F.count_if(any_changed(fields)).alias("changed"), F.count_if(any_changed(fixed)).alias("rewritten"))
+    return counts.select("*", (F.col("changed") / F.col("matched")).alias("changed_rate"), (F.col("rewritten") / F.col("matched")).alias("rewritten_rate"))
+
+
 def failures_by_group(flagged: DataFrame, contract: Contract, group: str) -> DataFrame:
     """``group, rule_id, rows, failed`` with failed > 0; one aggregate over all rules."""
     aggs = [F.count(F.lit(1)).alias("rows")] + [

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from release_audit.operators import compare as C
 from release_audit.operators.checksum import checksum_audit, file_digests
 from release_audit.operators.conform import fix_counts, parse_failures
+from release_audit.operators.dropped import explain_dropped
 from release_audit.operators.drift import format_drift as side_by_side, null_rate_drift_between
 from release_audit.operators.headers import (header_names as header_names_op, header_styles as header_styles_op,
                                              release_profile, schema_conformance as schema_conformance_op)
@@ -22,7 +23,7 @@ from release_audit.operators.routing import (clean_rows, quality_gate as quality
                                              routing_reason_counts as routing_reason_counts_op,
                                              split_counts as split_counts_op)
 from release_audit.operators.rules import rule_failures as rule_failures_op, rule_summary as rule_summary_op
-from release_audit.operators.scorecards import (failures_by_group, personal_values, quality_scorecard,
+from release_audit.operators.scorecards import (change_scorecard, failures_by_group, personal_values, quality_scorecard,
                                                 table_exposure, text_exposure)
 from release_audit.operators.sketches import approx_distinct_keys as approx_distinct_op
 from release_audit.operators.sketches import approx_quantiles, frequent_values
@@ -30,7 +31,7 @@ from release_audit.functions.keys import snapshot_key
 from release_audit.plans.audit import run_audit
 from release_audit.plans.drift import format_findings
 from release_audit.plans.release import Deliveries, ReleaseSet
-from release_audit.session import new_run_dir
+from release_audit.session import new_run_dir, stage
 from release_audit.sinks.outputs import write_rows
 from release_audit.sources.lines import header_lines, manifest, with_files
 
@@ -348,6 +349,26 @@ def loans_revision_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.revision_candidates(matching_for(d, "loans", c.snapshot_key), c.snapshot_key, c.loose_key)
 
 
+def dropped_loans_explained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each loan of the previous release is not in the current one."""
+    d = deliveries(spark, data_dir)
+    c = d.contracts["loans"]
+    matching = stage(matching_for(d, "loans", [*c.snapshot_key, "snapshot_key"]), f"{new_run_dir(spark, 'dropped')}/matching")
+    return explain_dropped(matching, c.snapshot_key, c.loose_key)
+
+
+#: Fields of a loan that change in its lifetime; the others are fixed when it is approved.
+LIFETIME_FIELDS = ("loan_status", "charge_off_date", "paid_in_full_date")
+
+
+def lender_change_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched loans per lender and how many of them changed, to find publishers of unstable records."""
+    d = deliveries(spark, data_dir)
+    fields = d.contracts["loans"].tracked_fields
+    pairs = C.matched_pairs(matching_for(d, "loans", ["lender_id", *fields]))
+    return change_scorecard(pairs, "lender_id", fields, LIFETIME_FIELDS)
+
+
 def loan_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     d = deliveries(spark, data_dir)
     c = d.contracts["loans"]
