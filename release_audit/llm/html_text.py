@@ -1,8 +1,9 @@
 """Main text of web pages by text-to-tag ratio.
 
 The standard library's parser streams a page as events. They are gathered into lines (one
-per block element), each with its text and the number of tags in it. Navigation, forms,
-scripts and other boilerplate that the markup names are left out. The text-to-tag ratios of
+per block element), each with its text and the number of tags in it. Scripts and controls are
+left out, and so are menus, forms and other boilerplate that the markup names, unless they are
+wrapped around most of the page's text. The text-to-tag ratios of
 the remaining lines are smoothed with a Gaussian, so that a short line among long ones
 counts as text and a lone sentence among links does not; lines above a threshold, the
 standard deviation of the ratios, mark the regions of the page that hold its content
@@ -13,7 +14,7 @@ that belong to a region with content stay as well, unless they are mostly links.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -21,70 +22,97 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Elements that never hold main text.
-SKIPPED = frozenset("head title style script noscript template nav header footer aside form button select textarea "
-                    "iframe svg object canvas audio video menu dialog".split())
+#: Elements whose text is no text of the page.
+SKIPPED = frozenset("head title style script noscript template button select textarea iframe svg object canvas audio video".split())
+#: Elements that surround a page's main text, unless they hold most of its text.
+ASIDE = frozenset("nav header footer aside form menu dialog".split())
 #: Words of a class, id or role that name boilerplate.
 BOILERPLATE = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies "
                         "consent disqus footer header menu nav navbar navigation newsletter notice popup promo promotion related "
                         "replies share sharing sidebar social sponsor sponsored subscribe toolbar complementary contentinfo".split())
 #: First words of names that tell how a page is laid out, like "has-sidebar" or "content-sidebar-wrap".
 LAYOUT = frozenset("has no not with without hide content layout".split())
+#: Tags and names of elements that are at times wrapped around a whole page; others hold boilerplate alone.
+WRAPPER_TAGS = frozenset("form header".split())
+WRAPPER_NAMES = frozenset("header menu nav navbar navigation sidebar toolbar banner".split())
+#: Shares of a page's text outside links from which on such elements, and all others, stay.
+MOST, NEARLY_ALL = 0.5, 0.9
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose lines belong together: they are kept or dropped as one region.
 REGIONS = frozenset("article main section div td table ul ol dl body".split())
 CONTENT = frozenset(("article", "main"))
+#: Elements that end where one of the same family begins: the family, up to the member that is looked for.
+ENDS_AT_NEXT = {"li": ("li",), "p": ("p",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",),
+                "option": ("option",)}
 
 
-def names_boilerplate(names: str) -> bool:
-    """Whether one of the names in a class, id or role stands for boilerplate."""
+def boilerplate_word(names: str) -> str | None:
+    """The word for boilerplate in a class, id or role, if there is one."""
     for name in names.lower().split():
         words = name.replace("_", "-").split("-")
-        if not BOILERPLATE.isdisjoint(words) and words[0] not in LAYOUT:
-            return True
-    return False
+        if words[0] not in LAYOUT:
+            found = next((w for w in words if w in BOILERPLATE), None)
+            if found:
+                return found
+    return None
+
+
+def inner_first(around: list[int]) -> Iterator[tuple[int, int]]:
+    """Pairs of a part and the one around it, from the inside out: parts are numbered in the order in which they begin."""
+    return ((k, around[k]) for k in range(len(around) - 1, 0, -1))
 
 
 class _Lines(HTMLParser):
     """Gathers ``(text, tags, region, in article, letters in links)`` lines from parser events.
 
-    A name never costs a page its article: an element named like boilerplate stays if it holds
-    the main element or the longest article. Other articles in such elements are comments or teasers.
+    Elements that surround the main text, by their tag or their name, are set aside. Neither may
+    cost a page its text: one that holds the main element, the longest article or most of the
+    page's text outside links stays. Elements that are no usual wrappers, like comments, adverts
+    and footers, must hold nearly all of it, as they can be longer than a short text; so must all
+    on a page with an article.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[tuple[str, int, int, bool, int], int]] = []  # line, innermost element around it that is named like boilerplate
-        self.open: list[tuple[str, bool, int, int, int]] = []  # element, whether it is left out; region, named element and article around it
-        self.outer = [0]  # for each named element the one around it; 0 is none
-        self.articles = [[0, 0, False]]  # letters, named element around it, whether it is the main element
+        self.found: list[tuple[tuple[str, int, int, bool, int], int]] = []  # line, innermost element around it that is set aside
+        self.open: list[tuple[str, bool, int, int, int]] = []  # element, whether its text is skipped; region, element set aside and article around it
+        self.opened: Counter[str] = Counter()  # open elements by tag
+        self.outer = [0]  # for each element set aside the one around it; 0 is none
+        self.share = [MOST]  # of all text, that it must hold to stay
+        self.articles = [[0, 0, False]]  # letters, element set aside around it, whether it is the main element
         self.around = [-1]  # for each region the one around it
         self.pages = {0}  # regions that are the whole page
-        self.named = self.article = self.links = self.linked = 0
+        self.aside = self.article = self.links = self.linked = 0
         self.parts: list[str] = []
         self.tags = self.region = self.regions = self.content = self.skipped = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.found.append(((text, self.tags, self.region, self.content > 0, self.linked), self.named))
+            self.found.append(((text, self.tags, self.region, self.content > 0, self.linked), self.aside))
             self.articles[self.article][0] += len(text)
         self.parts, self.tags, self.linked = [], 0, 0
 
     def lines(self) -> list[tuple[str, int, int, bool, int]]:
-        """All lines but those in elements that their names rule out."""
-        kept = {0}
-        longest = max((letters for letters, *_ in self.articles[1:]), default=0)
-        for letters, named, main in self.articles[1:]:
-            while letters and (main or letters == longest) and named not in kept:
-                kept.add(named)
-                named = self.outer[named]
+        """All lines but those in elements that are set aside and do not stay."""
+        letters = [0] * len(self.outer)
+        for (text, *_, linked), aside in self.found:
+            letters[aside] += len(text) - linked
+        for k, outer in inner_first(self.outer):
+            letters[outer] += letters[k]
+        longest = max((n for n, *_ in self.articles[1:]), default=0)
+        least = NEARLY_ALL if longest else 0.0  # a short article is not given up for a long header
+        kept = {k for k, n in enumerate(letters) if n > max(self.share[k], least) * letters[0]}
+        for n, aside, main in self.articles[1:]:
+            while n and (main or n == longest) and aside:
+                kept.add(aside)
+                aside = self.outer[aside]
         stays = [True]
         for k, outer in enumerate(self.outer[1:], 1):
             stays.append(k in kept and stays[outer])
-        return [line for line, named in self.found if stays[named]]
+        return [line for line, aside in self.found if stays[aside]]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":  # a head that was never closed ends here
@@ -92,17 +120,23 @@ class _Lines(HTMLParser):
                 self._close()
         if tag not in INLINE:
             self.end_line()
+        self._end_former(tag)
         self.tags += 1
         if tag in VOID:
             return
         skip = tag in SKIPPED
-        self.open.append((tag, skip, self.region, self.named, self.article))
+        self.open.append((tag, skip, self.region, self.aside, self.article))
+        self.opened[tag] += 1
         if tag in CONTENT:
-            self.articles.append([0, self.named, tag == "main"])
+            self.articles.append([0, self.aside, tag == "main"])
             self.article = len(self.articles) - 1
-        elif tag not in ("body", "html") and names_boilerplate(" ".join(v for k, v in attrs if k in ("class", "id", "role") and v)):
-            self.outer.append(self.named)
-            self.named = len(self.outer) - 1
+        elif tag not in ("body", "html"):
+            word = boilerplate_word(" ".join(v for k, v in attrs if k in ("class", "id", "role") and v))
+            if (tag in ASIDE or word) and (tag != "form" or self.opened["form"] == 1):  # forms cannot be nested
+                self.outer.append(self.aside)
+                wraps = (tag not in ASIDE or tag in WRAPPER_TAGS) and (not word or word in WRAPPER_NAMES)
+                self.share.append(MOST if wraps else NEARLY_ALL)
+                self.aside = len(self.outer) - 1
         self.skipped += skip
         self.links += tag == "a"
         self.content += tag in CONTENT
@@ -113,18 +147,34 @@ class _Lines(HTMLParser):
             if tag == "body":
                 self.pages.add(self.region)
 
-    def _close(self) -> str:
-        tag, skip, self.region, self.named, self.article = self.open.pop()
+    def _end_former(self, tag: str) -> None:
+        """Closes a list item, table cell or the like that has no end tag of its own."""
+        family = ENDS_AT_NEXT.get(tag, ())
+        if not any(map(self.opened.__getitem__, family)):
+            return
+        passed = INLINE | {"p"} if tag != "tr" else INLINE | {"p", "td", "th"}
+        for depth in range(len(self.open) - 1, -1, -1):
+            if self.open[depth][0] in family:
+                while len(self.open) > depth:
+                    self._close()
+                return
+            if self.open[depth][0] not in passed:
+                return
+
+    def _close(self) -> None:
+        tag, skip, self.region, self.aside, self.article = self.open.pop()
+        self.opened[tag] -= 1
         self.skipped -= skip
         self.links -= tag == "a"
         self.content -= tag in CONTENT
-        return tag
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_line()
         self.tags += 1
-        # Look no further than the open block for an inline element, and ignore an end without a start.
+        if not self.opened[tag]:  # an end without a start
+            return
+        # Look no further than the open block for an inline element.
         for depth in range(len(self.open) - 1, -1, -1):
             if self.open[depth][0] == tag:
                 while len(self.open) > depth:
@@ -154,35 +204,41 @@ def with_blocks(lines: list[tuple[str, int, int, bool, int]], content: set[int],
     own lines are content, or if it stands between content lines. A title or short line right
     above a block with content stays too. What is mostly links goes.
     """
-    first: dict[int, int] = {}  # first and last content line in each region, with all regions inside it
-    last: dict[int, int] = {}
-    spans: dict[int, list[int]] = {}  # first line, last line, letters and letters in links, likewise
+    n = len(around)
+    first, last = [len(lines)] * n, [-1] * n  # first and last content line in each region, with all regions inside it
+    start, end = [len(lines)] * n, [-1] * n  # first and last line, likewise
+    letters, links = [0] * n, [0] * n  # letters and letters in links, likewise
     lone: dict[int, int] = defaultdict(int)  # letters outside links less those in links, of a region's own lines
     for k, (text, _, region, _, linked) in enumerate(lines):
-        own = region
-        lone[own] += len(text) - 2 * linked
-        while region >= 0:
-            if own in content:
-                first.setdefault(region, k)
-                last[region] = k
-            span = spans.setdefault(region, [k, k, 0, 0])
-            span[1:] = k, span[2] + len(text), span[3] + linked
-            region = around[region]
+        lone[region] += len(text) - 2 * linked
+        letters[region] += len(text)
+        links[region] += linked
+        start[region], end[region] = min(start[region], k), k
+        if region in content:
+            first[region], last[region] = min(first[region], k), k
+    for region, outer in inner_first(around):
+        for least in (first, start):
+            least[outer] = min(least[outer], least[region])
+        for most in (last, end):
+            most[outer] = max(most[outer], most[region])
+        for total in (letters, links):
+            total[outer] += total[region]
+    block = list(range(n))  # the outermost region around each one that has no content in it
+    for region, outer in enumerate(around[1:], 1):
+        if last[outer] < 0:
+            block[region] = block[outer]
     out = set(content)
-    for region in {line[2] for line in lines} - content:
-        if region in first:
+    for region in lone.keys() - content:
+        if last[region] >= 0:
             if region not in pages and lone[region] >= 0:
                 out.add(region)
             continue
-        block = region
-        while around[block] >= 0 and around[block] not in first:
-            block = around[block]
-        parent = around[block]
+        own = block[region]
+        parent = around[own]
         if parent < 0:
             continue
-        start, end, letters, linked = spans[block]
-        inside = parent in content and parent not in pages or first[parent] < start and end < last[parent]
-        if inside and 2 * linked <= letters:
+        inside = parent in content and parent not in pages or first[parent] < start[own] and end[own] < last[parent]
+        if inside and 2 * links[own] <= letters[own]:
             out.add(region)
     return out
 
@@ -190,22 +246,21 @@ def with_blocks(lines: list[tuple[str, int, int, bool, int]], content: set[int],
 def article_leads(lines: list[tuple[str, int, int, bool, int]], around: list[int], pages: set[int]) -> bool:
     """Whether the longest article or main element has at least as much text outside links as any block elsewhere."""
     inside: dict[int, int] = defaultdict(int)
-    own: dict[int, int] = defaultdict(int)  # text outside articles in a region's own lines
-    whole: dict[int, int] = defaultdict(int)  # and with all regions inside it
+    own, whole = [0] * len(around), [0] * len(around)  # text outside articles in a region's own lines, and with all regions inside it
     holders = set(pages)  # of regions around an article only their own lines are rivals to it
     for text, _, region, marked, linked in lines:
-        if not marked:
-            own[region] += len(text) - linked
-        else:
+        if marked:
             inside[region] += len(text) - linked
-        while region >= 0:
-            if marked:
-                holders.add(region)
-            else:
-                whole[region] += len(text) - linked
-            region = around[region]
-    rivals = [own[region] if region in holders else n for region, n in whole.items()]
-    return bool(inside) and max(inside.values()) >= max(rivals, default=0)
+            holders.add(region)
+        else:
+            own[region] += len(text) - linked
+            whole[region] += len(text) - linked
+    for region, outer in inner_first(around):
+        whole[outer] += whole[region]
+        if region in holders:
+            holders.add(outer)
+    rivals = (own[region] if region in holders else n for region, n in enumerate(whole))
+    return bool(inside) and max(inside.values()) >= max(rivals)
 
 
 def main_text(html: str | None) -> str:

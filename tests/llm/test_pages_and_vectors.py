@@ -5,8 +5,10 @@ import gzip
 import hashlib
 import math
 import os
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from release_audit.llm import html_text, urls, vectors, warc
@@ -57,6 +59,24 @@ def test_teasers_do_not_replace_the_story():
     assert html_text.main_text(f"<body><div>A short word before.</div><article>{long}</article></body>") == long
 
 
+@pytest.mark.parametrize("page", [
+    '<form id="page"><ul><li><a href=1>Home page</a></li></ul><div><p>{0}</p></div></form>', "<form><main>{0}</main></form>",
+    '<div class="page-header-fixed"><div>{0}</div></div>', '<div class="site-nav-open"><div><p>{0}</p></div><footer>Terms apply.</footer></div>',
+    '<div class="comments-open"><p>{0}</p></div>', "<header>{0}</header>", '<div>{0}</div><div class="comments"><p>{0}</p><p>{0} I disagree.</p></div>',
+    '<div class="ad">Buy two boats and get a third one for half the price, today only.</div><article>Rain.</article><footer>All rights reserved.</footer>'])
+def test_wrappers_never_cost_a_page_its_text(page):
+    long = ("A story goes on. " * 18).strip()
+    assert html_text.main_text(f"<body>{page.format(long)}</body>") == ("Rain." if "Rain." in page else long)
+
+
+@pytest.mark.parametrize("part", ["<td>some words", "<tr><td>some words", "<li>some words", "<div>some words", "<li>some words</x>", "<form>some words"])
+def test_time_grows_with_the_page_alone(part):
+    """Elements that are never closed; with work for all elements around each line this would take many minutes."""
+    start = time.process_time()
+    assert html_text.main_text("<body><table>" + part * 50_000).count("words") == 50_000
+    assert time.process_time() - start < 15
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = ["<p>ä</p>" * 9, "", None, "x" * 1000, "<p>ä</p>" * 9, "WARC/1.1\r\n\r\nContent-Length: 5\r\n\r\n", "x" * 1000, "x" * 1000]
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://a b/{i}", h) for i, h in enumerate(html)], "page_id bigint, url string, html string")
