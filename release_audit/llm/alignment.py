@@ -30,7 +30,7 @@ from release_audit.session import new_run_dir, stage
 #: Where a text may be cut: a blank between two signs that are not white space.
 CUT = re.compile(r" (?<=\S )(?=\S)")
 #: Pieces that a worker remembers; when there are more, the oldest go.
-REMEMBERED = 150_000
+REMEMBERED = 120_000
 #: Letters of output that are handed on together.
 HANDED_ON = 4_000_000
 #: A link is one number: the A id times this, plus the B id.
@@ -88,21 +88,21 @@ class Aligner:
         self.older: dict[str, Entry | None] = {}
 
     def learn(self, pieces: list[str]) -> list[Entry | None]:
-        """Encodes and aligns pieces of text, each behind a blank; None where tokens do not give back the bytes."""
-        a_ids = [x.ids for x in self.a.encode_batch([" " + p for p in pieces], add_special_tokens=False)]
-        b_ids = self.b.encode(pieces, num_threads=1)
-        data = [b" " + p.encode() for p in pieces]
-        good = [b"".join(map(self.a_token.__getitem__, a)) == d == b"".join(map(self.b_token.__getitem__, b))
-                for a, b, d in zip(a_ids, b_ids, data, strict=True)]
-        found = iter(self._align([a for a, ok in zip(a_ids, good) if ok], [b for b, ok in zip(b_ids, good) if ok]))
-        return [next(found) if ok else None for ok in good]
-
-    def _align(self, a_ids: list[list[int]], b_ids: list[list[int]]) -> list[Entry]:
-        """Lays pieces end to end and groups the tokens of all at once; each piece begins a new group."""
-        if not a_ids:
-            return []
-        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (a_ids, b_ids))
-        a, b = np.concatenate(a_ids).astype(np.int64), np.concatenate(b_ids).astype(np.int64)
+        """Encodes and aligns pieces of text, each behind a blank; None where tokens do not give back the bytes.
+
+        Pieces are encoded together, as neither tokenizer merges across the blanks between them.
+        """
+        joined = " ".join(pieces)
+        if len(pieces) > 1 and (joined[0].isspace() or CUT.split(joined) != pieces):
+            return [self.learn([p])[0] for p in pieces]
+        data = b" " + joined.encode()
+        a, b = self.a.encode(" " + joined, add_special_tokens=False).ids, self.b.encode(joined)
+        if not b"".join(map(self.a_token.__getitem__, a)) == data == b"".join(map(self.b_token.__getitem__, b)):
+            return [self.learn([p])[0] for p in pieces] if len(pieces) > 1 else [None]
+        return self._align(np.array(a), np.array(b), np.cumsum([len(p.encode()) + 1 for p in pieces]))
+
+    def _align(self, a: np.ndarray, b: np.ndarray, ends: np.ndarray) -> list[Entry]:
+        """Groups the tokens of pieces that lie end to end; each piece begins a new group."""
         a_end, b_end = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
         a_start, b_start = a_end - self.a_size[a], b_end - self.b_size[b]
         group = group_numbers(np.concatenate([a_start, b_start]), np.concatenate([a_end, b_end]))
@@ -112,35 +112,34 @@ class Aligner:
         i, j = i[together], j[together]
         links = a[i] * SHIFT + b[j]
         # Groups as text: all A ids of a group, then its B ids, each with the sign that belongs behind it.
+        upto_a, upto_b, upto_links = (np.searchsorted(x, ends, "right") for x in (a_end, b_end, a_end[i]))
         a_last, b_last = (np.append(g[1:] != g[:-1], True) for g in (a_group, b_group))
-        piece_last = np.zeros(len(b), bool)
-        piece_last[np.cumsum(n_b) - 1] = True
-        sign = np.concatenate([a + len(self.a_token) * a_last,
-                               b + 2 * len(self.a_token) + len(self.b_token) * (b_last.astype(np.int64) + piece_last)])
+        b_sign = b_last.astype(np.int64)
+        b_sign[upto_b - 1] = 2
+        written = np.concatenate([a + len(self.a_token) * a_last, b + 2 * len(self.a_token) + len(self.b_token) * b_sign])
         order = np.argsort(2 * group + (np.arange(len(group)) >= len(a)), kind="stable")
-        texts = "".join(map(self.written.__getitem__, sign[order].tolist())).split("\n")
-        piece_of = np.repeat(np.arange(len(n_a)), n_a)
-        bounds = [0, *(8 * np.cumsum(np.bincount(piece_of[i], minlength=len(n_a)))).tolist()]
-        n_groups = np.diff(b_group[np.cumsum(n_b) - 1], prepend=-1)
-        raw = links.tobytes()
-        return [(*n, raw[x:y], text) for *n, x, y, text in
-                zip(n_a.tolist(), n_b.tolist(), n_groups.tolist(), bounds, bounds[1:], texts)]
+        texts = "".join(map(self.written.__getitem__, written[order].tolist())).split("\n")
+        counts = [np.diff(x, prepend=0).tolist() for x in (upto_a, upto_b, b_group[upto_b - 1] + 1)]
+        raw, bounds = links.tobytes(), [0, *(8 * upto_links).tolist()]
+        return [(*n, raw[x:y], text) for *n, x, y, text in zip(*counts, bounds, bounds[1:], texts)]
 
     def align(self, text: str) -> Entry:
         """Token counts, groups and links of a whole text; nothing if its tokens do not give back its bytes."""
         if not text:
             return NOTHING
         pieces = CUT.split(text)
-        found = list(map(self.known.get, pieces, (0,) * len(pieces)))
-        if 0 in found:
-            new = list(dict.fromkeys(p for p, entry in zip(pieces, found) if entry == 0))
-            entries = {p: self.older[p] for p in new if p in self.older}
-            new = [p for p in new if p not in entries]
-            entries |= zip(new, self.learn(new))
-            found = [entries[p] if entry == 0 else entry for p, entry in zip(pieces, found)]
-            if len(self.known) + len(entries) > REMEMBERED:
-                self.known, self.older = {}, self.known
-            self.known |= {p: entry for p, entry in entries.items() if len(p) <= 64}
+        distinct = set(pieces)
+        new = distinct.difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known, self.older, new = {}, self.known, distinct
+        if new:
+            self.known |= {p: self.older[p] for p in new if p in self.older}
+            unseen = [p for p in new if p not in self.known]
+            if unseen:
+                self.known |= zip(unseen, self.learn(unseen))
+        found = list(map(self.known.__getitem__, pieces))
+        for long in [p for p in new if len(p) > 64]:
+            del self.known[long]
         if None in found:
             return NOTHING
         n_a, n_b, n_groups, links, groups = zip(*found)
