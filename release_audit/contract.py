@@ -15,6 +15,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
+from release_audit.functions.rules import literal
+
 DATA_TYPES = ("string", "date", "number", "integer", "boolean", "zip", "status")
 SEVERITIES = ("error", "warning", "info")
 
@@ -151,7 +153,7 @@ class Contract:
             name = m.group(1)
             if name not in allowed:
                 raise ValueError(f"{self.dataset}.{rule.rule_id}: unknown list {{{name}}}")
-            return ", ".join("'" + v.replace("'", "''") + "'" for v in allowed[name])
+            return ", ".join(map(literal, allowed[name]))
 
         return re.sub(r"\{([A-Za-z_][A-Za-z0-9_.]*)\}", fill, rule.predicate)
 

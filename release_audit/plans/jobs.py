@@ -7,6 +7,7 @@ dataset by label (labels sort as text in time order).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -19,6 +20,7 @@ from release_audit.operators.drift import format_drift as side_by_side, null_rat
 from release_audit.operators.headers import (header_names as header_names_op, header_styles as header_styles_op,
                                              release_profile, schema_conformance as schema_conformance_op)
 from release_audit.operators.lineage import cluster_table, connected_components, node_id, node_rank, node_row
+from release_audit.operators.preview import changed_routes, check_conditions, with_severities
 from release_audit.operators.routing import (clean_rows, quality_gate as quality_gate_op, quarantine_rows,
                                              routing_reason_counts as routing_reason_counts_op,
                                              split_counts as split_counts_op)
@@ -453,6 +455,19 @@ def record_lineage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
                            node_row(F.col("component")).alias("cluster_row_id"), "cluster_size")
 
 
+#: Severities under which adopting stricter rules for loans is tried out.
+PROPOSED_SEVERITIES = {"V6": "error", "K1": "warning"}
+
+
+def contract_change_preview(spark: SparkSession, data_dir: str, severities: Mapping[str, str] = PROPOSED_SEVERITIES) -> DataFrame:
+    """Current loans that would be routed differently if some rules had other severities."""
+    d = deliveries(spark, data_dir)
+    own = d.contracts["loans"]
+    proposed = with_severities(own, severities)
+    check_conditions(spark, proposed)
+    return changed_routes(current_set(d, "loans").keyed, own, proposed)
+
+
 # ---- whole runs -------------------------------------------------------------
 
 GATE_LIMITS = {"max_quarantine_rate": 0.01, "max_flagged_rate": 0.05}
