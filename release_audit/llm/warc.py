@@ -206,7 +206,8 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
         return _flushed(each(), ["record_id", "chunk_no", "last", "data", "url", "digest", "refers_to"],
                         [pa.int64(), pa.int32(), pa.bool_(), pa.binary(), pa.string(), pa.string(), pa.int64()], weight=3)
 
-    return files.repartition("file").mapInArrow(
+    # The rows are only names, so few that Spark would merge them into one task if it were free to choose.
+    return files.repartition(max(files.count(), 1)).mapInArrow(
         run, "record_id bigint, chunk_no int, last boolean, data binary, url string, digest string, refers_to bigint")
 
 
