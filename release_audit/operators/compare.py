@@ -15,6 +15,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from release_audit.operators.history import fold_releases
+
 MATCH_CLASSES = ("matched", "only_previous", "only_current", "ambiguous_previous", "ambiguous_current")
 
 
@@ -53,6 +55,30 @@ def record_matching(previous: DataFrame, current: DataFrame, carry: Sequence[str
     return tracked.unionByName(amb_p).unionByName(amb_c)
 
 
+def tracked_records(rows: DataFrame, previous: str | None, current: str, carry: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``record_matching`` that are not ambiguous, from the rows of both releases together.
+
+    ``rows`` has ``release, row_id, snapshot_key`` and the carried columns. They are grouped once
+    by key: no share counts are joined, and the two sides need not be joined either.
+    """
+    folded = fold_releases(rows, ["snapshot_key"], "release", [previous, current], ["row_id", *carry])
+    p, c = F.get("states", F.lit(0)), F.get("states", F.lit(1))
+    cls = F.when(p.isNotNull() & c.isNotNull(), "matched").when(p.isNotNull(), "only_previous").otherwise("only_current")
+    return (folded.filter(p.isNotNull() | c.isNotNull())
+            .select(cls.alias("match_class"), p.row_id.alias("previous_row_id"), c.row_id.alias("current_row_id"),
+                    *[side[x].alias(f"{prefix}{x}") for prefix, side in (("p_", p), ("c_", c)) for x in carry]))
+
+
+def match_counts(rows: DataFrame, previous: str | None, current: str, dataset: str) -> DataFrame:
+    """``match_summary`` from the keys alone: ``rows`` has ``release, snapshot_key`` of both releases."""
+    n = [F.count_if(F.col("release") == F.lit(label)) for label in (previous, current)]
+    keys = rows.groupBy("snapshot_key").agg(n[0].alias("p"), n[1].alias("c"))
+    p, c = F.col("p"), F.col("c")
+    records = [F.when((p == 1) & (c == 1), 1), F.when((p == 1) & (c != 1), 1), F.when((p != 1) & (c == 1), 1), F.when(p > 1, p), F.when(c > 1, c)]
+    return keys.agg(*[F.coalesce(F.sum(x), F.lit(0)).cast("bigint").alias(k) for k, x in zip(MATCH_CLASSES, records)]).select(
+        F.lit(dataset).alias("dataset"), *MATCH_CLASSES)
+
+
 def match_summary(matching: DataFrame, dataset: str) -> DataFrame:
     """One row of counts per class; a global aggregate, so empty classes count 0."""
     return matching.agg(*[F.count_if(F.col("match_class") == k).cast("bigint").alias(k)
@@ -132,11 +158,6 @@ def any_changed(fields: Sequence[str]) -> Column:
     return out
 
 
-def changed_records(pairs: DataFrame, fields: Sequence[str]) -> Column:
-    """Aggregate: matched records where at least one of ``fields`` differs."""
-    return F.count_if(any_changed(fields)).cast("bigint")
-
-
 # ---- probable revisions ------------------------------------------------------
 
 def unmatched(matching: DataFrame, cls: str, prefix: str, columns: Sequence[str], id_col: str) -> DataFrame:

@@ -19,6 +19,7 @@ from release_audit.operators.dropped import explain_dropped
 from release_audit.operators.drift import format_drift as side_by_side, null_rate_drift_between
 from release_audit.operators.headers import (header_names as header_names_op, header_styles as header_styles_op,
                                              release_profile, schema_conformance as schema_conformance_op)
+from release_audit.operators.identity import with_snapshot_key
 from release_audit.operators.lineage import cluster_table, connected_components, node_id, node_rank, node_row
 from release_audit.operators.preview import changed_routes, check_conditions, with_severities
 from release_audit.operators.routing import (clean_rows, quality_gate as quality_gate_op, quarantine_rows,
@@ -68,6 +69,19 @@ def matching_for(d: Deliveries, dataset: str, carry: list[str] | None = None) ->
     return C.record_matching(p, c, carry or [])
 
 
+def keyed_pair(d: Deliveries, dataset: str, carry: list[str]) -> tuple[DataFrame, str | None, str]:
+    """``release, row_id, snapshot_key`` and the carried columns of the last two releases; nothing else is typed or stored."""
+    rs, prev, cur = pair_sets(d, dataset)
+    rows = with_snapshot_key(rs.typed, rs.contract.snapshot_key)
+    return rows.select("release", "row_id", *dict.fromkeys(["snapshot_key", *carry])), prev, cur
+
+
+def tracked_for(d: Deliveries, dataset: str, carry: list[str]) -> DataFrame:
+    """Matched, dropped and new records of the last two releases."""
+    carry = list(dict.fromkeys(carry))
+    return C.tracked_records(*keyed_pair(d, dataset, carry), carry)
+
+
 # ---- reading and typing -----------------------------------------------------
 
 def raw_release(spark: SparkSession, data_dir: str, dataset: str, release: str | None = None) -> DataFrame:
@@ -295,13 +309,13 @@ def record_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     d = deliveries(spark, data_dir)
-    return union_all([C.match_summary(matching_for(d, ds), ds) for ds in DATASETS])
+    return union_all([C.match_counts(*keyed_pair(d, ds, []), ds) for ds in DATASETS])
 
 
 def loans_added_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     d = deliveries(spark, data_dir)
     group = d.contracts["loans"].single("group_field")
-    return C.added_by_group(matching_for(d, "loans", [group]), group)
+    return C.added_by_group(tracked_for(d, "loans", [group]), group)
 
 
 def changed_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,46 +323,41 @@ def changed_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = []
     for ds in DATASETS:
         fields = d.contracts[ds].tracked_fields
-        out.append(C.changed_field_counts(C.matched_pairs(matching_for(d, ds, fields)), fields, ds))
+        out.append(C.changed_field_counts(C.matched_pairs(tracked_for(d, ds, fields)), fields, ds))
     return union_all(out)
 
 
-def _loans_pairs(spark: SparkSession, data_dir: str, fields: list[str]) -> tuple[DataFrame, Deliveries]:
-    d = deliveries(spark, data_dir)
-    return C.matched_pairs(matching_for(d, "loans", fields)), d
-
-
 def loans_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     d = deliveries(spark, data_dir)
     status = d.contracts["loans"].status_field
-    return C.status_transitions(C.matched_pairs(matching_for(d, "loans", [status])), status)
+    return C.status_transitions(C.matched_pairs(tracked_for(d, "loans", [status])), status)
 
 
 def loans_changes_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     d = deliveries(spark, data_dir)
     c = d.contracts["loans"]
     field, status = c.single("breakdown_field"), c.status_field
-    return C.changes_by_status(C.matched_pairs(matching_for(d, "loans", [field, status])), field, status)
+    return C.changes_by_status(C.matched_pairs(tracked_for(d, "loans", [field, status])), field, status)
 
 
 def loans_reopened_records(spark: SparkSession, data_dir: str) -> DataFrame:
     d = deliveries(spark, data_dir)
     c = d.contracts["loans"]
     status = c.status_field
-    return C.reopened_records(C.matched_pairs(matching_for(d, "loans", [status])), status,
+    return C.reopened_records(C.matched_pairs(tracked_for(d, "loans", [status])), status,
                               c.setting("resolved"), c.setting("reopened"))
 
 
 def loans_probable_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     d = deliveries(spark, data_dir)
     c = d.contracts["loans"]
-    return C.probable_revisions(matching_for(d, "loans", c.snapshot_key), c.snapshot_key, c.loose_key)
+    return C.probable_revisions(tracked_for(d, "loans", c.snapshot_key), c.snapshot_key, c.loose_key)
 
 
 def loans_revision_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     d = deliveries(spark, data_dir)
     c = d.contracts["loans"]
-    return C.revision_candidates(matching_for(d, "loans", c.snapshot_key), c.snapshot_key, c.loose_key)
+    return C.revision_candidates(tracked_for(d, "loans", c.snapshot_key), c.snapshot_key, c.loose_key)
 
 
 def dropped_loans_explained(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,7 +376,7 @@ def lender_change_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched loans per lender and how many of them changed, to find publishers of unstable records."""
     d = deliveries(spark, data_dir)
     fields = d.contracts["loans"].tracked_fields
-    pairs = C.matched_pairs(matching_for(d, "loans", ["lender_id", *fields]))
+    pairs = C.matched_pairs(tracked_for(d, "loans", ["lender_id", *fields]))
     return change_scorecard(pairs, "lender_id", fields, LIFETIME_FIELDS)
 
 
@@ -376,7 +385,7 @@ def loan_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     c = d.contracts["loans"]
     fields = c.tracked_fields
     carry = fields + ([c.status_field] if c.status_field not in fields else [])
-    return C.change_log(C.matched_pairs(matching_for(d, "loans", carry)), fields, c.status_field)
+    return C.change_log(C.matched_pairs(tracked_for(d, "loans", carry)), fields, c.status_field)
 
 
 def retail_matching_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

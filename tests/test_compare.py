@@ -1,5 +1,6 @@
 import random
 
+from pyspark.sql import functions as F
 
 from release_audit.operators import compare as C
 from release_audit.operators.identity import keyed
@@ -72,3 +73,26 @@ def test_probable_revisions_equal_the_plain_pairwise_join(spark):
     want = {(a.current_row_id, b.previous_row_id) for a in only_c for b in only_p
             if all(a[f"c_{k}"] is not None and a[f"c_{k}"] == b[f"p_{k}"] for k in loose)}
     assert {(r.current_row_id, r.previous_row_id) for r in pairs} == want
+
+
+def test_tracked_records_are_those_of_the_full_matching(spark):
+    rng = random.Random(12)
+    rows = [[(i, rng.choice("abcdefgh"), rng.choice([1, 2, 3, None]), rng.choice([1.0, None]), rng.choice("PQ")) for i in range(n)] for n in (30, 25)]
+    sides = releases(spark, *rows)
+    full = C.record_matching(*sides, ["c", "s"])
+    both = sides[0].withColumn("release", F.lit("1")).unionByName(sides[1].withColumn("release", F.lit("2")))
+    tracked = C.tracked_records(both, "1", "2", ["c", "s"])
+    assert tracked.columns == full.columns
+    assert sorted(map(str, tracked.collect())) == sorted(str(r) for r in full.collect() if not r.match_class.startswith("ambiguous"))
+    assert C.match_counts(both, "1", "2", "x").collect() == C.match_summary(full, "x").collect()
+    assert C.match_counts(both.limit(0), None, "2", "x").first().matched == 0
+
+
+def test_order_of_transitions_groups_and_statuses(spark):
+    moves = [("A", "B")] * 3 + [("A", None)] * 2 + [("A", "C")] * 2 + [(None, "A")] * 2 + [("B", "B")] * 9 + [(None, None)]
+    pairs = spark.createDataFrame([(p, c, 1, 2 if c else 1) for p, c in moves], "p_s string, c_s string, p_t int, c_t int")
+    assert [tuple(r) for r in C.status_transitions(pairs, "s").collect()] == [("A", "B", 3), ("A", "C", 2), ("A", None, 2), (None, "A", 2)]
+    assert [tuple(r) for r in C.changes_by_status(pairs, "t", "s").collect()] == [("B", 12), ("A", 2), ("C", 2)]
+    added = spark.createDataFrame([("only_current", 2024), ("only_current", 2025), ("only_current", 2025), ("only_current", None), ("matched", 2025)],
+                                  "match_class string, c_year int")
+    assert [tuple(r) for r in C.added_by_group(added, "year").collect()] == [(2025, 2), (2024, 1)]
