@@ -17,6 +17,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from release_audit.session import new_run_dir, stage
+
 GRAMS = (3, 4, 5)
 BUCKETS = 1 << 14
 #: URLs of the crawl that the classifier is trained on at most.
@@ -86,16 +88,22 @@ def rule_of(rules: Sequence[tuple[str, str]]) -> Column:
 
 
 def judge(urls: DataFrame, model: PipelineModel, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
-    """Adds ``host, path, rule, verdict`` to ``url`` rows: the longest fitting rule decides, else the classifier."""
-    rows = with_parts(urls).withColumns({"rule": rule_of(rules), "grams": _grams()})
+    """Adds ``host, path, rule, verdict`` to ``url`` rows: the longest fitting rule decides, else the classifier.
+
+    Columns of these names are replaced; all others stay as they are.
+    """
+    own = [c for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
+    # The classifier works on the url alone; the row travels in one struct, where no name can clash.
+    rows = with_parts(urls.select("url", F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"))).withColumns({"rule": rule_of(rules), "grams": _grams()})
     verdict = F.when(F.col("prediction") == 1.0, "block").otherwise("allow")
     for rule, says in rules:
         verdict = F.when(F.col("rule") == rule, says).otherwise(verdict)
-    names = dict.fromkeys([*urls.columns, "host", "path", "rule"])
-    return model.transform(rows).select(*[F.col(f"`{c}`") for c in names], verdict.alias("verdict"))
+    return model.transform(rows).select(*[F.col("row").getField(c).alias(c) for c in own], "host", "path", "rule", verdict.alias("verdict"))
 
 
 def page_verdicts(spark, sf_dir: str) -> DataFrame:
     """Every page with the host and path of its url, the rule that fits it and the verdict."""
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url")
-    return judge(pages, train(labelled_urls(spark).union(label_sample(pages)))).drop("url")
+    # Every step of the training reads the sample, but none the crawl.
+    labelled = stage(labelled_urls(spark).union(label_sample(pages)), f"{new_run_dir(spark, 'urls')}/labelled")
+    return judge(pages, train(labelled)).drop("url")

@@ -114,6 +114,14 @@ def test_rules_and_parts_of_urls(spark):
     assert all(r.verdict == says[r.rule] for r in got.values() if r.rule) and all(r.verdict in ("allow", "block") for r in got.values())
 
 
+def test_columns_of_any_name_stay(spark):
+    model = urls.train(urls.labelled_urls(spark))
+    rows = spark.createDataFrame([("http://x.com/", 1, "old", 2, 3)], "url string, features int, host string, grams int, `a.b` int")
+    got = urls.judge(rows, model)
+    assert got.columns == ["url", "features", "grams", "a.b", "host", "path", "rule", "verdict"]
+    assert tuple(got.first()) == ("http://x.com/", 1, 2, 3, "x.com", "/", "com/", "allow")
+
+
 def test_url_classifier_on_held_out_hosts(spark):
     rows = urls.labelled_urls(spark).withColumn("part", F.pmod(F.xxhash64("url"), F.lit(4)))
     model = urls.train(rows.filter("part > 0").select("url", "label"))
