@@ -1,13 +1,15 @@
-"""Removing passages that a corpus holds already, by relative Lempel-Ziv parsing.
+"""Removing passages that a corpus holds already, after relative Lempel-Ziv parsing.
 
-Every document is parsed into factors: stretches copied from a place that comes earlier in
-the corpus (a smaller ``doc_id``, or further up in the same document). A factor of at least
-``WINDOW`` words is a duplicate; its words are removed.
+A greedy parse would cut every document into factors: stretches copied from a place that comes
+earlier in the corpus (a smaller ``doc_id``, or further up in the same document). A factor of at
+least ``WINDOW`` words is a duplicate. Such a factor consists of windows of ``WINDOW`` words that
+start earlier as well, so those windows are looked up directly, all documents at once, and the
+words under them are removed. ``factors`` joins the windows to factors.
 
 The reference that documents are parsed against is the whole corpus, indexed by phrases.
 Each window of ``WINDOW`` words picks its smallest k-gram hash as anchor, so equal windows
 pick the same anchor wherever they stand, and windows in a row with one anchor form a
-phrase. The parse then takes two steps:
+phrase. The lookup then takes two steps:
 
 1. Phrases are looked up whole. All but the first copy of a phrase lie inside a factor.
 2. A factor rarely ends where a phrase ends. Where an anchor occurs in different phrases,
