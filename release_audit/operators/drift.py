@@ -7,29 +7,6 @@ from pyspark.sql import DataFrame, functions as F
 from release_audit.contract import Contract
 
 
-def null_rates(typed: DataFrame, contract: Contract) -> DataFrame:
-    """``column_name, null_rate`` per public column; one aggregate; NULL rates over no rows."""
-    cols = contract.public_columns
-    rates = typed.agg(*[F.avg(F.col(c).isNull().cast("double")).alias(f"r{i}") for i, c in enumerate(cols)])
-    return rates.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), F.col(f"r{i}").alias("null_rate"))
-        for i, c in enumerate(cols)])))
-
-
-def null_rate_drift(previous: DataFrame, current: DataFrame, contract: Contract,
-                    threshold: float = 0.01) -> DataFrame:
-    """``dataset, column_name, null_previous, null_current, change, shifted`` per public column."""
-    p = null_rates(previous, contract).select("position", "column_name", F.col("null_rate").alias("null_previous"))
-    c = null_rates(current, contract).select("position", "column_name", F.col("null_rate").alias("null_current"))
-    change = F.col("null_current") - F.col("null_previous")
-    return (p.join(c, ["position", "column_name"])
-            .select(F.lit(contract.dataset).alias("dataset"), "column_name", "null_previous", "null_current",
-                    change.alias("change"),
-                    F.coalesce(F.abs(change) > F.lit(float(threshold)), F.lit(False)).alias("shifted"),
-                    "position")
-            .orderBy("position").drop("position"))
-
-
 def null_rate_drift_between(typed: DataFrame, contract: Contract, previous: str, current: str,
                             threshold: float = 0.01) -> DataFrame:
     """Null-rate drift over a frame holding both releases (``release`` column), in one aggregate.
