@@ -17,14 +17,18 @@ SEPARATOR = "|"
 NULL_TOKEN = "\\N"
 
 
-def _part(df: DataFrame, name: str) -> Column:
+def value_text(df: DataFrame, name: str) -> Column:
+    """A column's value as text: equal values, and only these, have equal texts; NULL stays NULL."""
     col = F.col(name)
     dtype = df.schema[name].dataType
     if isinstance(dtype, (DoubleType, FloatType)):
         # -0.0 equals 0.0 as a value, so it must give the same text.
         col = F.when(col == 0, F.lit(0.0)).otherwise(col)
-    text = col.cast("string")
-    escaped = F.regexp_replace(text, r"([\\|])", r"\\$1")
+    return col.cast("string")
+
+
+def _part(df: DataFrame, name: str) -> Column:
+    escaped = F.regexp_replace(value_text(df, name), r"([\\|])", r"\\$1")
     return F.coalesce(escaped, F.lit(NULL_TOKEN))
 
 

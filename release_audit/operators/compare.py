@@ -69,14 +69,17 @@ def tracked_records(rows: DataFrame, previous: str | None, current: str, carry:
                     *[side[x].alias(f"{prefix}{x}") for prefix, side in (("p_", p), ("c_", c)) for x in carry]))
 
 
+def records_per_class(p: Column, c: Column) -> list[Column]:
+    """Aggregates over keys, one per match class, from how many records of each release have the key."""
+    records = [F.when((p == 1) & (c == 1), 1), F.when((p == 1) & (c != 1), 1), F.when((p != 1) & (c == 1), 1), F.when(p > 1, p), F.when(c > 1, c)]
+    return [F.coalesce(F.sum(x), F.lit(0)).cast("bigint").alias(k) for k, x in zip(MATCH_CLASSES, records)]
+
+
 def match_counts(rows: DataFrame, previous: str | None, current: str, dataset: str) -> DataFrame:
     """``match_summary`` from the keys alone: ``rows`` has ``release, snapshot_key`` of both releases."""
     n = [F.count_if(F.col("release") == F.lit(label)) for label in (previous, current)]
     keys = rows.groupBy("snapshot_key").agg(n[0].alias("p"), n[1].alias("c"))
-    p, c = F.col("p"), F.col("c")
-    records = [F.when((p == 1) & (c == 1), 1), F.when((p == 1) & (c != 1), 1), F.when((p != 1) & (c == 1), 1), F.when(p > 1, p), F.when(c > 1, c)]
-    return keys.agg(*[F.coalesce(F.sum(x), F.lit(0)).cast("bigint").alias(k) for k, x in zip(MATCH_CLASSES, records)]).select(
-        F.lit(dataset).alias("dataset"), *MATCH_CLASSES)
+    return keys.agg(*records_per_class(F.col("p"), F.col("c"))).select(F.lit(dataset).alias("dataset"), *MATCH_CLASSES)
 
 
 def match_summary(matching: DataFrame, dataset: str) -> DataFrame:

@@ -94,6 +94,10 @@ class ReleaseLayout:
     def width(self) -> int:
         return max((len(h.canonical) for h in self.headers), default=1)
 
+    def records(self, releases: Sequence[str | None] | None = None) -> int:
+        """Records in the files of the given releases, or of all: every line after a header is one."""
+        return sum(h.last_line - 1 for h in self.headers if releases is None or h.release in releases)
+
     def release_columns(self, release: str) -> set[str]:
         return {n for h in self.headers if h.release == release for n in h.canonical}
 
