@@ -1,8 +1,8 @@
 """URL filter: rules for hosts and paths, and a classifier for what no rule decides.
 
 The classifier is a logistic regression on hashed character n-grams of host and path. It is
-trained on a small table of labelled URLs when the filter is set up: made-up hosts of
-telling words, and a bounded sample of the crawl's own URLs labelled by those words, which
+trained on a small table of labelled URLs when the filter is set up: made-up hosts on some
+hundred topics, and a bounded sample of the crawl's own URLs labelled by those topics, which
 shows the classifier what ordinary hosts look like there. Everything runs on DataFrame
 functions inside the JVM.
 """
@@ -10,7 +10,6 @@ functions inside the JVM.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -25,12 +24,19 @@ BUCKETS = 1 << 14
 SAMPLE = 4000
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Words that hosts of unwanted and of ordinary sites are often made of.
-UNWANTED = ("cheap pills", "free bets", "spam farm", "ads track", "casino bonus", "click ads", "porn tube", "poker bets", "pills shop",
-            "win prize", "fast loan", "replica watch", "adult cams", "track pixel", "free spins", "link farm", "seo spam", "xxx video")
-ORDINARY = ("city library", "daily news", "garden blog", "open museum", "river school", "weather map", "travel notes", "music review",
-            "health clinic", "science journal", "local history", "book club", "cooking class", "photo archive", "town council",
-            "math lecture", "bird watch", "film society")
+#: What unwanted and ordinary sites are about, and words that such hosts join to it.
+UNWANTED = """viagra cialis pills pharmacy meds steroids diet casino slots poker roulette jackpot gambling bets betting lottery bingo porn sex xxx nude
+ cams escorts adult hookup payday loans cash forex crypto bitcoin bonus prize giveaway replica rolex handbags sneakers outlet coupons torrents warez
+ keygen cracks spam backlinks seo traffic clicks ads adserver popup banners track tracker pixel phishing malware""".split()
+ORDINARY = """library museum school university college news journal weather garden recipes cooking history science physics biology mathematics music
+ orchestra theatre gallery hospital clinic dentist council parish tourism travel railway airport football cycling chess poetry novels books bakery
+ archive architecture astronomy birds hiking photography painting languages law engineering software database charity church village harbour film radio
+ magazine newspaper reading writing theology philosophy geography geology chemistry medicine nursing nature wildlife forest mountain lake island
+ bridge market kitchen coffee tea wine restaurant hotel camping sailing swimming running tennis rugby dance ballet opera choir guitar piano
+ student teacher academy research laboratory observatory festival parents children family health craft pottery sewing woodwork
+ gardening allotment farmers energy climate water transport bus postal police fire rescue veterans heritage castle""".split()
+UNWANTED_WITH = "cheap free best online buy win hot fast easy instant vip deals farm 24 4u 365 tube king".split()
+ORDINARY_WITH = "city town local national river north royal open daily my online free society club notes review institute association".split()
 #: Rules of the audited crawl: host and path, and the verdict.
 RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block"))
 
@@ -45,20 +51,23 @@ def with_parts(urls: DataFrame) -> DataFrame:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """``url, label`` (1: unwanted): every pair of words above as hosts in the forms that crawls meet."""
-    forms = ("http://{}-{}.example.org/en/{}", "https://www.{}{}.example.net/de/{}/", "https://m.{}-{}.example.org/fr/{}.html",
-             "http://blog.{}-{}.example.net/en/{}")
-    rows = [(form.format(*words.split(), 7 * n), label) for label, names in ((1.0, UNWANTED), (0.0, ORDINARY))
-            for n, (words, form) in enumerate(product(names, forms))]
-    return spark.createDataFrame(rows, "url string, label double")
+    """``url, label, topic`` (1: unwanted): each topic above in hosts and paths of the forms that crawls meet.
+
+    There are about twice as many ordinary topics, so unwanted ones appear twice in each form.
+    """
+    forms = ("http://{w}-{t}.example.org/en/{n}", "https://www.{t}{w}.example.net/de/{n}/", "https://m.{w}{t}.example.org/fr/{n}.html",
+             "http://blog.{t}-{w}.example.net/en/{n}", "http://{t}.example.org/{w}/{n}", "https://www.{w}-{t}.example.net/")
+    rows = [(form.format(t=topic, w=words[(5 * k + 7 * n) % len(words)], n=37 * k + n), label, topic)
+            for label, topics, words, times in ((1.0, UNWANTED, UNWANTED_WITH, 2), (0.0, ORDINARY, ORDINARY_WITH, 1))
+            for k, topic in enumerate(topics) for n, form in enumerate(forms * times)]
+    return spark.createDataFrame(rows, "url string, label double, topic string")
 
 
 def label_sample(urls: DataFrame, most: int = SAMPLE) -> DataFrame:
-    """``url, label`` of at most ``most`` URLs, chosen by hash; 1 if a part of the host is a telling word."""
-    unwanted = sorted({w for words in UNWANTED for w in words.split()} - {w for words in ORDINARY for w in words.split()})
+    """``url, label`` of at most ``most`` URLs, chosen by hash; 1 if a part of the host is an unwanted topic."""
     chosen = urls.select("url").filter("url IS NOT NULL").orderBy(F.xxhash64("url"), "url").limit(most)
     parts = F.split("host", "[.-]")
-    return with_parts(chosen).select("url", F.arrays_overlap(parts, F.array(*map(F.lit, unwanted))).cast("double").alias("label"))
+    return with_parts(chosen).select("url", F.arrays_overlap(parts, F.array(*map(F.lit, UNWANTED))).cast("double").alias("label"))
 
 
 def _grams() -> Column:
@@ -105,5 +114,5 @@ def page_verdicts(spark, sf_dir: str) -> DataFrame:
     """Every page with the host and path of its url, the rule that fits it and the verdict."""
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url")
     # Every step of the training reads the sample, but none the crawl.
-    labelled = stage(labelled_urls(spark).union(label_sample(pages)), f"{new_run_dir(spark, 'urls')}/labelled")
+    labelled = stage(labelled_urls(spark).drop("topic").union(label_sample(pages)), f"{new_run_dir(spark, 'urls')}/labelled")
     return judge(pages, train(labelled)).drop("url")

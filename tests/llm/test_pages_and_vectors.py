@@ -122,12 +122,19 @@ def test_columns_of_any_name_stay(spark):
     assert tuple(got.first()) == ("http://x.com/", 1, 2, 3, "x.com", "/", "com/", "allow")
 
 
-def test_url_classifier_on_held_out_hosts(spark):
-    rows = urls.labelled_urls(spark).withColumn("part", F.pmod(F.xxhash64("url"), F.lit(4)))
-    model = urls.train(rows.filter("part > 0").select("url", "label"))
-    test = urls.judge(rows.filter("part = 0").select("url", "label"), model, rules=())
-    right = test.select(F.avg(((F.col("verdict") == "block") == (F.col("label") == 1)).cast("double"))).first()[0]
-    assert right >= 0.9
+def test_url_classifier_on_held_out_topics(spark):
+    """Hosts about topics that the classifier never saw, and hosts that do not come from the table at all."""
+    part = F.array_position(F.array(*map(F.lit, urls.UNWANTED + urls.ORDINARY)), F.col("topic")) % 4
+    rows = urls.labelled_urls(spark).withColumn("part", part).coalesce(4).cache()
+    right = F.avg(((F.col("verdict") == "block") == (F.col("label") == 1)).cast("double")).alias("right")
+    judged = [urls.judge(rows.filter(F.col("part") == k), urls.train(rows.filter(F.col("part") != k).select("url", "label")), rules=()) for k in range(4)]
+    shares = judged[0].union(judged[1]).union(judged[2]).union(judged[3]).groupBy("label").agg(right).collect()
+    assert len(shares) == 2 and all(r.right >= 0.78 for r in shares), shares
+    model = urls.train(rows.select("url", "label"))
+    hosts = {"cheap-viagra": 1, "onlineslots": 1, "casinoworld": 1, "hotporn4u": 1, "fastpaydayloan": 1, "buyreplicawatches": 1, "freecryptobonus": 1, "sexcams": 1,
+             "publiclibrary": 0, "riverside-school": 0, "daily-newspaper": 0, "naturalhistory": 0, "chessclub": 0, "musicschool": 0, "thebookreview": 0, "cityofleeds": 0}
+    test = spark.createDataFrame([(f"https://www.{h}.example.org/en/1", float(y)) for h, y in hosts.items()], "url string, label double")
+    assert all(r.right >= 0.8 for r in urls.judge(test, model, rules=()).groupBy("label").agg(right).collect())
 
 
 def test_linked_vectors(spark, monkeypatch):
@@ -144,9 +151,28 @@ def test_linked_vectors(spark, monkeypatch):
     for _ in range(n):
         part = np.minimum(part, np.where(close, part[None], n).min(axis=1))
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
-    for block in (1024, 5):  # a crowded bucket is compared block by block
+    for block in (1024, 5, 1):  # a crowded bucket is compared block by block; with blocks of 1, buckets are split again as well
         monkeypatch.setattr(vectors, "BLOCK", block)
         got = {r.vec_id: r for r in vectors.linked_vectors(table).collect()}
         assert [got[i].n_links for i in range(n)] == close.sum(axis=1).tolist()
         assert [got[i].component_id for i in range(n)] == part.tolist()
         assert all(got[i].n_links == 0 and got[i].kept for i in range(n, n + 6))
+
+
+@pytest.mark.parametrize("times", [1, 2, 3])
+def test_close_vectors_share_a_bucket(times):
+    """Pairs right at the limit; and splitting makes unrelated vectors meet far more rarely."""
+    rng = np.random.default_rng(4)
+    x, y = rng.normal(size=(2, 4000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    near = 0.93 * x + math.sqrt(1 - 0.93 ** 2) * y
+    meet = lambda a, b: np.mean([bool(set(p) & set(q)) for p, q in zip(vectors.buckets(a, times).tolist(), vectors.buckets(b, times).tolist())])
+    assert meet(x, near) >= 0.998
+    assert meet(x, y) <= (0.25, 0.03, 0.005)[times - 1]
+
+
+def test_large_labels_are_split_more_often():
+    assert [vectors.splits(n, 64, 1024) for n in (1, 40_000, 50_000, 1_500_000, 10 ** 7, 10 ** 10)] == [1, 1, 2, 2, 3, 5]
+    assert vectors.splits(10 ** 9, 2, 1024) == 1
