@@ -8,6 +8,7 @@ import os
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,7 +152,7 @@ def test_linked_vectors(spark, monkeypatch):
     for _ in range(n):
         part = np.minimum(part, np.where(close, part[None], n).min(axis=1))
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
-    for block in (1024, 5, 1):  # a crowded bucket is compared block by block; with blocks of 1, buckets are split again as well
+    for block in (1024, 5, 1):  # a crowded bucket is compared block by block
         monkeypatch.setattr(vectors, "BLOCK", block)
         got = {r.vec_id: r for r in vectors.linked_vectors(table).collect()}
         assert [got[i].n_links for i in range(n)] == close.sum(axis=1).tolist()
@@ -174,5 +175,13 @@ def test_close_vectors_share_a_bucket(times):
 
 
 def test_large_labels_are_split_more_often():
-    assert [vectors.splits(n, 64, 1024) for n in (1, 40_000, 50_000, 1_500_000, 10 ** 7, 10 ** 10)] == [1, 1, 2, 2, 3, 5]
-    assert vectors.splits(10 ** 9, 2, 1024) == 1
+    """Every label is split as often as a large one: the buckets of a vector do not depend on how many others there are."""
+    x = np.random.default_rng(5).normal(size=(300, 64))
+    alone = [vectors.buckets(v[None]).tolist()[0] for v in x]
+    for n in (1, 40, 300):
+        assert vectors.buckets(x[:n]).tolist() == alone[:n]
+        batch = pa.record_batch([pa.array(range(n), pa.int64()), pa.array(x[:n].tolist(), pa.list_(pa.float64())), pa.array(["a"] * n),
+                                 pa.array([1] * n, pa.int64())], ["node", "embedding", "label", "n"])
+        assert next(vectors._file(iter([batch]))).column(4).to_pylist() == alone[:n]
+    assert {len(set(codes)) for codes in alone} == {vectors.TABLES * vectors.PROBES ** 2}
+    assert vectors.buckets(x[:2, :2]).tolist() == [[0, 1, 2]] * 2
