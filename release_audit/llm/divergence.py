@@ -18,13 +18,13 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from release_audit.session import new_run_dir, stage
 
 #: Runs of letters: anything but ASCII signs that are not letters.
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
-LOWER = dict(zip(range(ord("A"), ord("Z") + 1), "abcdefghijklmnopqrstuvwxyz"))
 #: Documents of a language that must hold a term.
 LEAST_DOCUMENTS = 10
 #: Terms reported per source.
@@ -48,27 +48,36 @@ def collapsed_texts(docs: DataFrame) -> DataFrame:
 def count_terms(texts: DataFrame) -> DataFrame:
     """``lang, term, source, documents, n``: partial counts, to be summed up."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[tuple[str, str, str], list[int]] = defaultdict(lambda: [0, 0])
-
-        def handed_on() -> pa.RecordBatch:
-            lang, term, source = zip(*found)
-            documents, n = zip(*found.values())
+        # Texts with as many copies in a source are counted together: documents and occurrences of every term.
+        found: dict[tuple[str, str, int], tuple[Counter[str], Counter[str]]] = defaultdict(lambda: (Counter(), Counter()))
+        gathered = 0
+
+        def handed_on() -> Iterator[pa.RecordBatch]:
+            parts = [pa.record_batch([pa.repeat(pa.scalar(lang, pa.string()), len(documents)), pa.array(list(documents), pa.string()),
+                                      pa.repeat(pa.scalar(source, pa.string()), len(documents)),
+                                      pc.multiply(pa.array(list(documents.values()), pa.int64()), copies),
+                                      pc.multiply(pa.array([n[term] for term in documents], pa.int64()), copies)],
+                                     ["lang", "term", "source", "documents", "n"]) for (lang, source, copies), (documents, n) in found.items()]
             found.clear()
-            return pa.record_batch([*(pa.array(x, pa.string()) for x in (lang, term, source)), pa.array(documents, pa.int64()), pa.array(n, pa.int64())],
-                                   ["lang", "term", "source", "documents", "n"])
+            return iter(pa.Table.from_batches(parts).combine_chunks().to_batches())
 
         for batch in batches:
-            for lang, text, sources in zip(*(batch.column(c) for c in ("lang", "text", "sources"))):
-                lang, sources = lang.as_py(), [(x["source"], x["copies"]) for x in sources.as_py()]
-                for term, n in Counter(TERM.findall(text.as_py().translate(LOWER))).items():
-                    for source, copies in sources:
-                        entry = found[lang, term, source]
-                        entry[0] += copies
-                        entry[1] += copies * n
-                if len(found) > GATHERED:
-                    yield handed_on()
+            for lang, text, sources in zip(batch.column("lang"), pc.ascii_lower(batch.column("text")), batch.column("sources")):
+                terms = TERM.findall(text.as_py())
+                if not terms:
+                    continue
+                lang, distinct = lang.as_py(), set(terms)
+                for x in sources.as_py():
+                    documents, n = found[lang, x["source"], x["copies"]]
+                    before = len(documents)
+                    documents.update(distinct)
+                    n.update(terms)
+                    gathered += len(documents) - before
+                if gathered > GATHERED:
+                    yield from handed_on()
+                    gathered = 0
         if found:
-            yield handed_on()
+            yield from handed_on()
 
     return texts.select("lang", "text", "sources").mapInArrow(run, "lang string, term string, source string, documents bigint, n bigint")
 
