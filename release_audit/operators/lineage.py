@@ -1,12 +1,13 @@
 """Lineage clusters: connected components over records linked by shared keys and probable revisions.
 
 Links are given as group memberships, never as pairs: every record in a group
-is linked to every other, so a group is one star, not a clique. Components
-come from minimum-label propagation: each round takes, per group, the smallest
-label of its members (a map-side combined aggregate, safe for a group holding a
-third of all rows) and gives it back to the members by an equi-join. Rounds
-repeat until no label changes, with no cap; each round's labels are
-checkpointed to the cluster's checkpoint folder so lineage stays short and a
+is linked to every other, so a group is one star, not a clique. A group is first
+named by its smallest member, in one aggregate and one equi-join per kind of
+group. From then on only records in several groups matter, as they link these;
+most records are in one. Components come from minimum-label propagation over
+those links: each round takes, per group, the smallest label of its links and
+gives it back to them. Rounds repeat until no label changes, with no cap; each
+round is stored in the cluster's checkpoint folder so lineage stays short and a
 lost executor costs one round at most.
 """
 
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
+from release_audit.session import new_run_dir, stage
+
 ROW_BITS = 40
 
 
@@ -32,28 +35,40 @@ def node_row(node: F.Column) -> F.Column:
     return F.pmod(node, F.lit(1 << ROW_BITS)).cast("bigint")
 
 
+def _with_least(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """Adds ``least``, the smallest ``value`` of the row's group; NULL for rows in no group."""
+    members = rows.filter(F.col(group).isNotNull())
+    least = members.groupBy(group).agg(F.min(value).alias("least"))
+    # Rows in no group stay out of the join, where they would all meet in one task.
+    return (members.join(least, group).select(*rows.columns, "least")
+            .unionByName(rows.filter(F.col(group).isNull()).withColumn("least", F.lit(None).cast("bigint"))))
+
+
 def connected_components(nodes: DataFrame, groups: Sequence[str]) -> DataFrame:
     """``node, component``: the smallest node id reachable through shared group values.
 
     ``nodes`` has a unique bigint ``node`` and one column per group kind; NULL
     means the node is in no group of that kind.
     """
-    labels = nodes.select("node", *groups, F.col("node").alias("label"))
-    labels = labels.checkpoint()
+    folder = new_run_dir(nodes.sparkSession, "components")
+    named = nodes.select("node", *groups)
+    for g in groups:
+        named = _with_least(named, g, "node").select("node", *[F.col("least").alias(g) if x == g else x for x in groups])
+        named = stage(named, f"{folder}/named-{g}")
+    first = named.select("node", F.coalesce(*groups, "node").alias("group"))
+    several = F.size(F.array_compact(F.array(*groups))) > 1
+    links = named.filter(several).select(*groups).distinct().withColumn("label", F.array_min(F.array(*groups)))
+    links, rounds = stage(links, f"{folder}/links"), 0
     while True:
-        current = labels.withColumn("before", F.col("label"))
+        step = links.withColumn("before", F.col("label"))
         for g in groups:
-            mins = (current.filter(F.col(g).isNotNull()).groupBy(g)
-                    .agg(F.min("label").alias("group_label")))
-            # Nodes in no group of this kind keep their label; in the join they would share one task.
-            current = (current.filter(F.col(g).isNotNull()).join(mins, g)
-                       .select("node", *groups, "before", F.least("label", "group_label").alias("label"))
-                       .unionByName(current.filter(F.col(g).isNull()).select("node", *groups, "before", "label")))
-        step = current.select("node", *groups, "label", (F.col("label") < F.col("before")).alias("changed"))
-        step = step.checkpoint()
-        if step.filter(F.col("changed")).limit(1).count() == 0:
-            return step.select("node", F.col("label").alias("component"))
-        labels = step.drop("changed")
+            step = _with_least(step, g, "label").withColumn("label", F.least("label", "least")).drop("least")
+        step, rounds = stage(step, f"{folder}/round-{rounds}"), rounds + 1
+        links = step.drop("before")
+        if step.filter(F.col("label") < F.col("before")).isEmpty():
+            break
+    labels = links.select(F.explode(F.array_compact(F.array(*groups))).alias("group"), "label").distinct()
+    return first.join(labels, "group", "left").select("node", F.coalesce("label", "group").alias("component"))
 
 
 def cluster_table(components: DataFrame, min_size: int = 2) -> DataFrame:

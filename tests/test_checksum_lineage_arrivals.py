@@ -3,6 +3,8 @@ import hashlib
 
 import pyarrow.parquet as pq
 
+from release_audit import session
+from release_audit.operators import lineage
 from release_audit.operators.checksum import checksum_audit, file_digests
 from release_audit.operators.lineage import cluster_table, connected_components
 from release_audit.streaming.arrivals import out_of_order_files
@@ -61,6 +63,21 @@ def test_components_equal_union_find(spark):
     assert set(sizes) == {n for members in comp.values() if len(members) > 1 for n in members}
 
 
+def test_only_records_in_several_groups_take_part_in_the_rounds(spark, monkeypatch):
+    stored, stage = {}, session.stage
+
+    def counted(df, path):
+        out = stage(df, path)
+        stored[path.rsplit("/", 1)[1]] = out.count()
+        return out
+
+    monkeypatch.setattr(lineage, "stage", counted, raising=False)
+    nodes = [(i, str(i % 50), "x" if i in (3, 4) else None) for i in range(100)]
+    found = connected_components(spark.createDataFrame(nodes, "node long, g1 string, g2 string"), ["g1", "g2"])
+    assert {r.node: r.component for r in found.collect()} == {i: 3 if i % 50 == 4 else i % 50 for i in range(100)}
+    assert stored["links"] == 2
+
+
 def test_out_of_order_files(spark):
     t = lambda d, h=0: dt.datetime(2025, 1, d, h)
     # A made-up manifest: release "2" starts on day 5; a file of release "1" lands on day 6.
