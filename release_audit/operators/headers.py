@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, functions as F
 
 from release_audit.contract import Contract
-from release_audit.functions.text import canonical_name
+from release_audit.functions.text import canonical_name, lower_case
 
 
 def header_names(heads: DataFrame, contracts: Mapping[str, Contract]) -> DataFrame:
@@ -37,7 +37,7 @@ def header_styles(heads: DataFrame) -> DataFrame:
     first = F.col("headers")[0]
     return (heads.select("dataset", "release",
                          F.col("text").startswith('"').alias("quoted"),
-                         F.coalesce(first != F.lower(first), F.lit(False)).alias("camel_case"))
+                         F.coalesce(first != lower_case(first), F.lit(False)).alias("camel_case"))
             .groupBy("dataset", "release", "quoted", "camel_case")
             .agg(F.count(F.lit(1)).cast("bigint").alias("files")))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from release_audit.functions.text import lower_case
 from release_audit.operators.headers import schema_conformance
 from release_audit.plans.release import Deliveries, ReleaseSet
 from release_audit.sources.lines import header_lines, manifest
@@ -23,7 +24,7 @@ def format_findings(d: Deliveries, rs: ReleaseSet) -> DataFrame:
     first = F.col("headers")[0]
     styles = heads.groupBy("dataset", "release").agg(
         F.count_if(F.col("text").startswith('"')).alias("quoted"),
-        F.count_if(F.coalesce(first != F.lower(first), F.lit(False))).alias("camel_case"))
+        F.count_if(F.coalesce(first != lower_case(first), F.lit(False))).alias("camel_case"))
     header = styles.select("dataset", "release", F.inline(F.array(*[
         F.struct(F.lit("header").alias("section"), F.lit(None).cast("string").alias("column_name"),
                  F.lit(k).alias("kind"), F.col(k).cast("bigint").alias("value"))

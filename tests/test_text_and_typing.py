@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from release_audit.functions import normalize as N
-from release_audit.functions.text import canonical_name, csv_record, csv_split
+from release_audit.functions.text import canonical_name, csv_record, csv_split, lower_case, upper_case
 
 
 def test_canonical_names():
@@ -15,6 +15,13 @@ def test_canonical_names():
     assert canonical_name("__Odd--Name__") == "odd_name"
 
 
+def test_letter_case_is_that_of_spark(spark):
+    texts = spark.createDataFrame([(x,) for x in ("BorrName", "a_Z [@`{] 09", "", None, "Straße ſ", "İI ıi", "\u212a ÉÀ éà Σς", "ﬁn")], "text string")
+    pairs = texts.select(*[f("text").alias(f"c{i}") for i, f in enumerate((lower_case, F.lower, upper_case, F.upper))]).collect()
+    assert [r.c0 for r in pairs] == [r.c1 for r in pairs]
+    assert [r.c2 for r in pairs] == [r.c3 for r in pairs]
+
+
 LINES = [
     'a,"b,c",,"",  x ,"he said ""hi"""',
     ',b',
