@@ -17,7 +17,7 @@ def test_canonical_names():
 
 def test_letter_case_is_that_of_spark(spark):
     texts = spark.createDataFrame([(x,) for x in ("BorrName", "a_Z [@`{] 09", "", None, "Straße ſ", "İI ıi", "\u212a ÉÀ éà Σς", "ﬁn")], "text string")
-    pairs = texts.select(*[f("text").alias(f"c{i}") for i, f in enumerate((lower_case, F.lower, upper_case, F.upper))]).collect()
+    pairs = texts.select(*[f(F.col("text")).alias(f"c{i}") for i, f in enumerate((lower_case, F.lower, upper_case, F.upper))]).collect()
     assert [r.c0 for r in pairs] == [r.c1 for r in pairs]
     assert [r.c2 for r in pairs] == [r.c3 for r in pairs]
 
